@@ -29,7 +29,6 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        v = round(v, 6)
         return int(v) if v.is_integer() and abs(v) < 2**53 else v
     if hasattr(v, "tolist"):
         v = v.tolist()
@@ -44,7 +43,15 @@ def _norm(v):
 
 def rows(df: pd.DataFrame) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _key(x)) for x in r))
+
+
+def _key(x):
+    if isinstance(x, float):
+        return f"{x:.4f}"
+    if isinstance(x, tuple):
+        return str(tuple(_key(y) for y in x))
+    return str(x)
 
 
 def close(a, b, tol=1e-6) -> bool:
