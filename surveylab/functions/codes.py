@@ -14,15 +14,17 @@ def ordinal(col: Column, mapping: dict[str, int]) -> Column:
     return F.try_element_at(F.create_map(*pairs), col)
 
 
-def right_closed_bin(col: Column, edges: list[float]) -> Column:
+def right_closed_bin(col: Column, edges: list[float], include_lowest: bool = False) -> Column:
     """Bin number of ``col`` for right-closed bins (a, b], numbered from 0.
 
     A value at or below the first edge, above the last one, or null gives
-    null, the way ``pandas.cut`` behaves without ``include_lowest``.
+    null, the way ``pandas.cut`` behaves; with ``include_lowest`` the first
+    edge itself falls in bin 0.
     """
     expr = None
     for i in range(len(edges) - 1):
-        cond = (col > F.lit(edges[i])) & (col <= F.lit(edges[i + 1]))
+        low = (col >= F.lit(edges[i])) if (i == 0 and include_lowest) else (col > F.lit(edges[i]))
+        cond = low & (col <= F.lit(edges[i + 1]))
         expr = F.when(cond, F.lit(i).cast("long")) if expr is None else expr.when(cond, F.lit(i).cast("long"))
     return expr
 

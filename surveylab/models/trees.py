@@ -1,0 +1,344 @@
+"""Extremely randomized trees (Geurts et al. 2006), grown level by level on Spark.
+
+Spark ML has no extra-trees learner: its forests bootstrap rows and search
+binned thresholds. Here every tree sees all training rows, and at each node a
+uniform random threshold is drawn per candidate feature between the node's
+minimum and maximum; the best candidate by Gini impurity is kept.
+
+All trees grow together, one level per pass over the data:
+
+1. a ``mapInPandas`` pass routes each row down every tree and, per partition,
+   counts classes per (tree, node, candidate, side) and records the feature
+   ranges on each side (numpy inside the task);
+2. a Spark aggregate sums those partial counts;
+3. the Spark driver picks the splits from that small table, whose size is
+   bounded by trees x nodes per level x candidates, and draws the next
+   level's thresholds from the children's ranges.
+
+The fitted model is a list of arrays per tree and scores rows with another
+``mapInPandas`` pass.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from surveylab.session import cut_lineage
+
+# Training rows per task in a level pass; the per-task overhead is fixed per level.
+ROWS_PER_TASK = 100_000
+
+
+def _route(X: np.ndarray, feat: np.ndarray, thr: np.ndarray, depth: int) -> np.ndarray:
+    """Node index of every row after ``depth`` levels of one tree (heap numbering)."""
+    node = np.zeros(X.shape[0], dtype=np.int64)
+    rows = np.arange(X.shape[0])
+    for _ in range(depth):
+        f = feat[node]
+        internal = f >= 0
+        if not internal.any():
+            break
+        fx = np.where(internal, f, 0)
+        go_left = X[rows, fx] <= thr[node]
+        child = np.where(go_left, 2 * node + 1, 2 * node + 2)
+        node = np.where(internal, child, node)
+    return node
+
+
+def _segments(keys: np.ndarray, X: np.ndarray, y: np.ndarray, K: int):
+    """Per distinct key: row count, class counts, feature minima and maxima (vectorised)."""
+    order = np.argsort(keys, kind="stable")
+    k_sorted = keys[order]
+    uniq, starts = np.unique(k_sorted, return_index=True)
+    xs = X[order]
+    inv = np.searchsorted(uniq, keys)
+    counts = np.bincount(inv * K + y, minlength=len(uniq) * K).reshape(len(uniq), K)
+    mins = np.minimum.reduceat(xs, starts, axis=0)
+    maxs = np.maximum.reduceat(xs, starts, axis=0)
+    sizes = np.diff(np.append(starts, len(keys)))
+    return uniq, sizes, counts, mins, maxs
+
+
+def _level_stats(X: np.ndarray, y: np.ndarray, K: int, state: dict) -> np.ndarray:
+    """Partial statistics of one partition for every frontier node and candidate of every tree.
+
+    One float row per (tree, node, candidate, side): the ids, the row count,
+    K class counts and the d feature minima and maxima.
+    """
+    out = []
+    rows = np.arange(X.shape[0])
+    for t, tree in enumerate(state["trees"]):
+        feat, thr = np.asarray(tree["feat"]), np.asarray(tree["thr"])
+        node = _route(X, feat, thr, state["depth"])
+        frontier = np.asarray(state["frontier"][t], dtype=np.int64)
+        if frontier.size == 0:
+            continue
+        keep = np.isin(node, frontier)
+        if not keep.any():
+            continue
+        Xk, yk, nk = X[keep], y[keep], node[keep]
+        uniq, sizes, counts, mins, maxs = _segments(nk, Xk, yk, K)
+        head = np.column_stack([np.full(len(uniq), t), uniq, np.full(len(uniq), -1), np.zeros(len(uniq)), sizes])
+        out.append(np.hstack([head, counts, mins, maxs]))
+        cands = state["cands"][t]
+        slots = max((len(v) for v in cands.values()), default=0)
+        size = len(feat)
+        for c in range(slots):
+            cf = np.full(size, -1, dtype=np.int64)
+            ct = np.zeros(size)
+            for nd, lst in cands.items():
+                if c < len(lst):
+                    cf[int(nd)], ct[int(nd)] = lst[c]
+            f = cf[nk]
+            has = f >= 0
+            if not has.any():
+                continue
+            side = (Xk[rows[: len(nk)], np.where(has, f, 0)] > ct[nk]).astype(np.int64)
+            keys = (nk * 2 + side)[has]
+            uniq2, sizes2, counts2, mins2, maxs2 = _segments(keys, Xk[has], yk[has], K)
+            head = np.column_stack([np.full(len(uniq2), t), uniq2 // 2, np.full(len(uniq2), c), uniq2 % 2, sizes2])
+            out.append(np.hstack([head, counts2, mins2, maxs2]))
+    width = 5 + K + 2 * X.shape[1]
+    return np.vstack(out).astype(float) if out else np.zeros((0, width))
+
+
+def _gini(counts: np.ndarray) -> float:
+    n = counts.sum()
+    if n <= 0:
+        return 0.0
+    p = counts / n
+    return float(1.0 - (p * p).sum())
+
+
+class ExtraTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """A fitted ensemble: per tree, split features, thresholds and leaf class shares."""
+
+    forest = Param(Params._dummy(), "forest", "trees as JSON", typeConverter=TypeConverters.toString)
+    featureCols = Param(Params._dummy(), "featureCols", "feature columns in order",
+                        typeConverter=TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, forest=None, featureCols=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _trees(self) -> dict:
+        return json.loads(self.getOrDefault(self.forest))
+
+    @property
+    def featureImportances(self) -> list[float]:
+        return self._trees()["importance"]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        spec = self._trees()
+        cols = self.getOrDefault(self.featureCols)
+        K = spec["classes"]
+        depth = spec["depth"]
+        trees = [(np.asarray(t["feat"]), np.asarray(t["thr"]), np.asarray(t["value"])) for t in spec["trees"]]
+        base = df.withColumn("_x", F.array(*[F.col(c).cast("double") for c in cols]))
+        schema = T.StructType(base.schema.fields + [T.StructField("probability", T.ArrayType(T.DoubleType())),
+                                                     T.StructField("prediction", T.LongType())])
+
+        def score(batches):
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                X = np.stack(pdf["_x"].to_numpy()).astype(float)
+                prob = np.zeros((X.shape[0], K))
+                for feat, thr, value in trees:
+                    prob += value[_route(X, feat, thr, depth)]
+                prob /= len(trees)
+                pdf = pdf.copy()
+                pdf["probability"] = list(prob)
+                pdf["prediction"] = prob.argmax(axis=1).astype(np.int64)
+                yield pdf
+
+        return base.mapInPandas(score, schema).drop("_x")
+
+
+class ExtraTrees(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Extremely randomized trees classifier on named double columns and an integer label."""
+
+    featureCols = Param(Params._dummy(), "featureCols", "feature columns", typeConverter=TypeConverters.toListString)
+    labelCol = Param(Params._dummy(), "labelCol", "label column (0..K-1)", typeConverter=TypeConverters.toString)
+    numTrees = Param(Params._dummy(), "numTrees", "number of trees", typeConverter=TypeConverters.toInt)
+    maxDepth = Param(Params._dummy(), "maxDepth", "depth limit", typeConverter=TypeConverters.toInt)
+    minLeaf = Param(Params._dummy(), "minLeaf", "rows per leaf at least", typeConverter=TypeConverters.toInt)
+    maxFeatures = Param(Params._dummy(), "maxFeatures", "candidates per node: sqrt, log2, all or a share",
+                        typeConverter=TypeConverters.toString)
+    seed = Param(Params._dummy(), "seed", "random seed", typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, featureCols=None, labelCol="label", numTrees=100, maxDepth=8, minLeaf=1, maxFeatures="sqrt",
+                 seed=42):
+        super().__init__()
+        self._setDefault(labelCol="label", numTrees=100, maxDepth=8, minLeaf=1, maxFeatures="sqrt", seed=42)
+        self._set(**self._input_kwargs)
+
+    def _n_candidates(self, d: int) -> int:
+        rule = self.getOrDefault(self.maxFeatures)
+        if rule == "sqrt":
+            return max(1, int(math.sqrt(d)))
+        if rule == "log2":
+            return max(1, int(math.log2(d))) if d > 1 else 1
+        if rule == "all":
+            return d
+        return max(1, int(float(rule) * d))
+
+    def _fit(self, df: DataFrame) -> ExtraTreesModel:
+        cols = self.getOrDefault(self.featureCols)
+        label = self.getOrDefault(self.labelCol)
+        n_trees, max_depth = self.getOrDefault(self.numTrees), self.getOrDefault(self.maxDepth)
+        min_leaf = self.getOrDefault(self.minLeaf)
+        rng = np.random.default_rng(self.getOrDefault(self.seed))
+        d = len(cols)
+        m = self._n_candidates(d)
+        rows = df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("x"),
+                         F.col(label).cast("long").alias("y"))
+        n_rows = rows.count()
+        rows = cut_lineage(rows.repartition(max(1, math.ceil(n_rows / ROWS_PER_TASK))))
+        K = int(rows.agg(F.max("y")).first()[0]) + 1
+        size = 2 ** (max_depth + 1) - 1
+        trees = [{"feat": [-1] * size, "thr": [0.0] * size, "value": [[0.0] * K for _ in range(size)]}
+                 for _ in range(n_trees)]
+        importance = np.zeros((n_trees, d))
+        root = _pass(rows, trees, [[0] for _ in range(n_trees)], [{} for _ in range(n_trees)], 0, K, d)
+        frontier: list[list[int]] = [[] for _ in range(n_trees)]
+        cands: list[dict] = [{} for _ in range(n_trees)]
+        for t in range(n_trees):
+            stats = root[(t, 0, -1, 0)]
+            trees[t]["value"][0] = (stats[1] / stats[1].sum()).tolist()
+            _plan_node(t, 0, stats, 0, max_depth, min_leaf, m, rng, frontier, cands)
+        for depth in range(max_depth):
+            if not any(frontier):
+                break
+            table = _pass(rows, trees, frontier, cands, depth, K, d, min_leaf)
+            next_frontier: list[list[int]] = [[] for _ in range(n_trees)]
+            next_cands: list[dict] = [{} for _ in range(n_trees)]
+            for t in range(n_trees):
+                tree = trees[t]
+                for nd in frontier[t]:
+                    best = None
+                    for c, (f, th) in enumerate(cands[t].get(str(nd), [])):
+                        left, right = table.get((t, nd, c, 0)), table.get((t, nd, c, 1))
+                        if left is None or right is None or left[0] < min_leaf or right[0] < min_leaf:
+                            continue
+                        imp = left[1].sum() * _gini(left[1]) + right[1].sum() * _gini(right[1])
+                        if best is None or imp < best[0]:
+                            best = (imp, f, th, left, right)
+                    if best is None:
+                        continue
+                    imp, f, th, left, right = best
+                    counts = left[1] + right[1]
+                    tree["feat"][nd], tree["thr"][nd] = int(f), float(th)
+                    importance[t, f] += counts.sum() * _gini(counts) - imp
+                    for child, side in ((2 * nd + 1, left), (2 * nd + 2, right)):
+                        tree["value"][child] = (side[1] / side[1].sum()).tolist()
+                        _plan_node(t, child, side, depth + 1, max_depth, min_leaf, m, rng, next_frontier, next_cands)
+            frontier, cands = next_frontier, next_cands
+        per_tree = importance.sum(axis=1, keepdims=True)
+        imp = importance / np.where(per_tree > 0, per_tree, 1.0)
+        mean = imp.mean(axis=0)
+        total = mean.sum()
+        spec = {"classes": K, "depth": max_depth, "trees": trees,
+                "importance": (mean / total).tolist() if total > 0 else [0.0] * d}
+        return ExtraTreesModel(forest=json.dumps(spec), featureCols=cols)
+
+
+STAT_FIELDS = [T.StructField("t", T.IntegerType()), T.StructField("node", T.LongType()),
+               T.StructField("cand", T.IntegerType()), T.StructField("side", T.IntegerType()),
+               T.StructField("n", T.LongType()), T.StructField("counts", T.ArrayType(T.DoubleType())),
+               T.StructField("mins", T.ArrayType(T.DoubleType())), T.StructField("maxs", T.ArrayType(T.DoubleType()))]
+
+
+def _gini_col(counts: list) -> F.Column:
+    n = counts[0]
+    for c in counts[1:]:
+        n = n + c
+    sq = None
+    for c in counts:
+        term = (c / n) * (c / n)
+        sq = term if sq is None else sq + term
+    return F.when(n > 0, F.lit(1.0) - sq).otherwise(F.lit(0.0))
+
+
+def _pass(rows: DataFrame, trees: list[dict], frontier, cands, depth: int, K: int, d: int,
+          min_leaf: int = 1) -> dict:
+    """One pass over the rows; returns per (tree, node) its totals and its best valid candidate.
+
+    Partial statistics are summed by a Spark aggregate, the candidate with the
+    lowest weighted Gini impurity (ties to the first candidate) is chosen in
+    Spark, and only one row per node reaches the Spark driver.
+    """
+    state = {"trees": [{"feat": t["feat"], "thr": t["thr"]} for t in trees], "depth": depth,
+             "frontier": frontier, "cands": cands}
+    bstate = rows.sparkSession.sparkContext.broadcast(state)
+    names = ["t", "node", "cand", "side", "n"] + [f"c{k}" for k in range(K)] + [f"lo{j}" for j in range(d)] + [
+        f"hi{j}" for j in range(d)]
+    schema = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
+
+    def stats(batches):
+        st = bstate.value
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            X = np.stack(pdf["x"].to_numpy()).astype(float)
+            y = pdf["y"].to_numpy().astype(np.int64)
+            res = _level_stats(X, y, K, st)
+            if len(res):
+                yield pd.DataFrame(res, columns=names)
+
+    ids = [F.col(c).cast("long").alias(c) for c in ("t", "node", "cand", "side")]
+    agg = rows.mapInPandas(stats, schema).groupBy(*ids).agg(
+        F.sum("n").cast("long").alias("n"), F.array(*[F.sum(f"c{k}") for k in range(K)]).alias("counts"),
+        F.array(*[F.min(f"lo{j}") for j in range(d)]).alias("lo"),
+        F.array(*[F.max(f"hi{j}") for j in range(d)]).alias("hi"))
+    agg = agg.cache()
+    totals = agg.where(F.col("cand") == -1).select("t", "node", "n", "counts", "lo", "hi")
+    cand = agg.where(F.col("cand") >= 0)
+    left = cand.where(F.col("side") == 0).select("t", "node", "cand", F.struct("n", "counts", "lo", "hi").alias("L"))
+    right = cand.where(F.col("side") == 1).select("t", "node", "cand", F.struct("n", "counts", "lo", "hi").alias("R"))
+    pairs = left.join(right, ["t", "node", "cand"]).where((F.col("L.n") >= min_leaf) & (F.col("R.n") >= min_leaf))
+    lc = [F.col("L.counts")[k] for k in range(K)]
+    rc = [F.col("R.counts")[k] for k in range(K)]
+    imp = F.col("L.n") * _gini_col(lc) + F.col("R.n") * _gini_col(rc)
+    best = pairs.groupBy("t", "node").agg(F.min_by(F.struct("cand", "L", "R"), F.struct(imp, F.col("cand"))).alias("b"),
+                                          F.min(imp).alias("imp"))
+    table: dict = {}
+    for r in totals.collect():
+        table[(r["t"], r["node"], -1, 0)] = (r["n"], np.array(r["counts"], dtype=float), np.array(r["lo"], dtype=float),
+                                            np.array(r["hi"], dtype=float))
+    for r in best.collect():
+        b = r["b"]
+        for side, key in ((0, "L"), (1, "R")):
+            st = b[key]
+            table[(r["t"], r["node"], b["cand"], side)] = (st["n"], np.array(st["counts"], dtype=float),
+                                                           np.array(st["lo"], dtype=float),
+                                                           np.array(st["hi"], dtype=float))
+    agg.unpersist()
+    bstate.unpersist()
+    return table
+
+
+def _plan_node(t, nd, stats, depth, max_depth, min_leaf, m, rng, frontier, cands) -> None:
+    """Draw the candidate splits of a node that may still split."""
+    n_node, counts, lo, hi = stats
+    if depth >= max_depth or n_node < 2 * min_leaf or _gini(counts) == 0.0:
+        return
+    varying = np.nonzero(hi > lo)[0]
+    if varying.size == 0:
+        return
+    chosen = rng.permutation(varying)[:m]
+    cands[t][str(nd)] = [(int(f), float(rng.uniform(lo[f], hi[f]))) for f in chosen]
+    frontier[t].append(nd)

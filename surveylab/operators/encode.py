@@ -39,12 +39,12 @@ def remote_interactions(df: DataFrame) -> DataFrame:
     })
 
 
-def remote_bins(df: DataFrame) -> DataFrame:
+def remote_bins(df: DataFrame, include_lowest: bool = False) -> DataFrame:
     """Right-closed fixed bins of burnout score, work-life balance and stress level."""
     return df.withColumns({
-        "burnout_bin": right_closed_bin(F.col("Burnout_Score"), BURNOUT_EDGES),
-        "balance_bin": right_closed_bin(F.col("Work_Life_Balance_Rating"), BALANCE_EDGES),
-        "stress_bin": right_closed_bin(F.col("Stress_Level"), STRESS_EDGES),
+        "burnout_bin": right_closed_bin(F.col("Burnout_Score"), BURNOUT_EDGES, include_lowest),
+        "balance_bin": right_closed_bin(F.col("Work_Life_Balance_Rating"), BALANCE_EDGES, include_lowest),
+        "stress_bin": right_closed_bin(F.col("Stress_Level"), STRESS_EDGES, include_lowest),
     })
 
 
