@@ -1,0 +1,101 @@
+"""An RBF-kernel support vector machine at Spark scale.
+
+The kernel exp(-gamma |x - y|^2) is approximated by random Fourier features
+(Rahimi and Recht, 2007): z(x) = sqrt(2 / D) cos(W x + b) with W drawn from a
+normal of variance 2 gamma and b uniform on [0, 2 pi). The map is one matrix
+product per Arrow batch inside ``mapInPandas``; a linear SVM on the mapped
+vectors approximates the kernel SVM. Several classes
+are handled one-versus-rest, the largest margin winning. The random draws are
+D x d numbers, independent of the row count.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from surveylab.models import estimators as est
+from surveylab.models.predict import argmax_lowest
+
+COMPONENTS = 200
+
+
+def scale_gamma(train: DataFrame, features: list[str]) -> float:
+    """gamma = 1 / (d x variance of all feature values) of the training rows."""
+    n = len(features)
+    stats = train.select(
+        F.avg(F.lit(0.0) + sum(F.col(c) for c in features) / n).alias("mean"),
+        F.avg(F.lit(0.0) + sum(F.col(c) * F.col(c) for c in features) / n).alias("sq")).first()
+    var = (stats["sq"] or 0.0) - (stats["mean"] or 0.0) ** 2
+    return 1.0 / (n * var) if var > 0 else 1.0
+
+
+@dataclass
+class FourierMap:
+    features: list[str]
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
+        """Add the mapped features as vector column ``out``; numpy does the maths per Arrow batch."""
+        w, b, cols = self.weights, self.offsets, self.features
+        scale = math.sqrt(2.0 / len(b))
+        schema = T.StructType(df.schema.fields + [T.StructField("_rff", T.ArrayType(T.DoubleType()))])
+
+        def mapped(batches):
+            for pdf in batches:
+                z = np.cos(pdf[cols].to_numpy(dtype=np.float64) @ w.T + b) * scale
+                yield pdf.assign(_rff=list(z))
+
+        return df.mapInPandas(mapped, schema).withColumn(out, array_to_vector("_rff")).drop("_rff")
+
+
+def fourier_map(features: list[str], gamma: float, components: int = COMPONENTS, seed: int = 42) -> FourierMap:
+    rng = np.random.default_rng(seed)
+    weights = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(features)))
+    offsets = rng.uniform(0.0, 2.0 * math.pi, size=components)
+    return FourierMap(features, weights, offsets)
+
+
+class RbfSvm:
+    """Fit one linear SVM per class on random Fourier features of the training rows."""
+
+    def __init__(self, C: float = 1.0, components: int = COMPONENTS, max_iter: int = 100, seed: int = 42):
+        self.C, self.components, self.max_iter, self.seed = C, components, max_iter, seed
+
+    def fit(self, train: DataFrame, features: list[str], label: str, n_classes: int) -> "RbfSvmModel":
+        fmap = fourier_map(features, scale_gamma(train, features), self.components, self.seed)
+        mapped = fmap.transform(train.select(*features, label)).select("features", label).cache()
+        classes = range(n_classes) if n_classes > 2 else [1]
+        models = []
+        for k in classes:
+            rows = mapped.withColumn("_y", (F.col(label) == k).cast("double"))
+            models.append(est.CRegularized(C=self.C, kind="svm", maxIter=self.max_iter, labelCol="_y").fit(rows))
+        mapped.unpersist()
+        return RbfSvmModel(fmap, models, n_classes)
+
+
+@dataclass
+class RbfSvmModel:
+    fmap: FourierMap
+    models: list
+    n_classes: int
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``margin`` (one per class, or class 1 only for two classes) and ``prediction``."""
+        out = self.fmap.transform(df)
+        names = []
+        for i, m in enumerate(self.models):
+            raw = m.setRawPredictionCol(f"_raw{i}").setPredictionCol(f"_p{i}").transform(out)
+            out = raw.withColumn(f"_m{i}", vector_to_array(F.col(f"_raw{i}"))[1]).drop(f"_raw{i}", f"_p{i}")
+            names.append(f"_m{i}")
+        out = out.withColumn("margin", F.array(*names)).drop("features", *names)
+        if self.n_classes > 2:
+            return out.withColumn("prediction", argmax_lowest(F.col("margin")))
+        return out.withColumn("prediction", (F.col("margin")[0] > 0).cast("long"))
