@@ -12,6 +12,7 @@ D x d numbers, independent of the row count.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,11 +73,15 @@ class RbfSvm:
     def fit(self, train: DataFrame, features: list[str], label: str, n_classes: int) -> "RbfSvmModel":
         fmap = fourier_map(features, scale_gamma(train, features), self.components, self.seed)
         mapped = fmap.transform(train.select(*features, label)).select("features", label).cache()
-        classes = range(n_classes) if n_classes > 2 else [1]
-        models = []
-        for k in classes:
+        classes = list(range(n_classes)) if n_classes > 2 else [1]
+
+        def fit_class(k: int):
             rows = mapped.withColumn("_y", (F.col(label) == k).cast("double"))
-            models.append(est.CRegularized(C=self.C, kind="svm", maxIter=self.max_iter, labelCol="_y").fit(rows))
+            return est.CRegularized(C=self.C, kind="svm", maxIter=self.max_iter, labelCol="_y").fit(rows)
+
+        # One-versus-rest fits are independent jobs over the same cached rows; run them side by side.
+        with ThreadPoolExecutor(len(classes)) as pool:
+            models = list(pool.map(fit_class, classes))
         mapped.unpersist()
         return RbfSvmModel(fmap, models, n_classes)
 
