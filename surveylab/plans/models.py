@@ -114,3 +114,17 @@ def combined_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(ranked, f"{run_folder(spark, 'combined_ranking')}/ranking")
 
 
+
+
+def rank_absolute(spark: SparkSession, features: list[str], values, k: int) -> DataFrame:
+    """(rank, feature, abs_coefficient) of the ``k`` largest absolute values, ties to the earlier feature."""
+    ordered = sorted(enumerate(abs(float(v)) for v in values), key=lambda p: (-p[1], p[0]))[:k]
+    rows = [(i + 1, features[j], v) for i, (j, v) in enumerate(ordered)]
+    return spark.createDataFrame(rows, "rank int, feature string, abs_coefficient double")
+
+
+def coefficient_importance(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Largest absolute coefficients of the return-onsite logistic regression (first coefficient row)."""
+    task = tasks.return_task(spark, data_dir)
+    model = est.logistic(1.0, 1000).fit(assemble(task.train, task.features))
+    return rank_absolute(spark, task.features, model.coefficientMatrix.toArray()[0], k)

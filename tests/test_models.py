@@ -69,3 +69,17 @@ def test_combined_ranking_is_a_permutation(spark, sf0001):
     assert sorted(r.rank for r in ranked) == list(range(1, len(ranked) + 1))
     assert {r.feature for r in ranked} == {r.feature for r in rows}
     assert all(0.0 <= r.combined <= 1.0 for r in ranked)
+
+
+def test_coefficient_importance_ranks_absolute_values(spark, sf0001):
+    rows = M.coefficient_importance(spark, sf0001).collect()
+    assert 0 < len(rows) <= 20
+    assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+    assert all(r.abs_coefficient >= 0 for r in rows)
+    assert all(a.abs_coefficient >= b.abs_coefficient for a, b in zip(rows, rows[1:]))
+    assert len({r.feature for r in rows}) == len(rows)
+
+
+def test_rank_absolute_ties_to_earlier_feature(spark):
+    rows = M.rank_absolute(spark, ["a", "b", "c"], [-2.0, 2.0, 0.5], 2).collect()
+    assert [(r.rank, r.feature, r.abs_coefficient) for r in rows] == [(1, "a", 2.0), (2, "b", 2.0)]
