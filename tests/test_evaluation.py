@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_evaluation_matches_reference(spark, sf001, job, sql):
+def test_evaluation_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
 

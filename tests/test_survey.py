@@ -4,19 +4,19 @@ from surveylab.plans import survey
 from tests.oracle import assert_same
 
 
-def test_survey_ingest_matches_reference(spark, sf001):
+def test_survey_ingest_matches_sql(spark, sf001):
     assert_same(survey.survey_ingest(spark, sf001), survey.SURVEY_INGEST_SQL, sf001)
 
 
-def test_remote_ingest_matches_reference(spark, sf001):
+def test_remote_ingest_matches_sql(spark, sf001):
     assert_same(survey.remote_survey_ingest(spark, sf001), survey.REMOTE_SURVEY_INGEST_SQL, sf001)
 
 
-def test_burnout_index_matches_reference(spark, sf001):
+def test_burnout_index_matches_sql(spark, sf001):
     assert_same(survey.burnout_index(spark, sf001), survey.BURNOUT_INDEX_SQL, sf001)
 
 
-def test_burnout_by_role_matches_reference(spark, sf001):
+def test_burnout_by_role_matches_sql(spark, sf001):
     assert_same(survey.group_mean_std(spark, sf001), survey.BURNOUT_BY_ROLE_SQL, sf001)
 
 
