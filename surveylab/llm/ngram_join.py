@@ -19,17 +19,26 @@ N = 5
 SHARE = (3, 4)
 COMMON_ENTRIES = 1 << 22
 COMMON_LEAST = 16
+COMMON_BELOW = 3 << 61  # prefixes hold about the lowest quarter of a set's hash values, seldom any above three eighths
 SMALL_GROUP = 64
 GROUP_SETS = 1000
 PACKED_VALUES = 1 << 21
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 
 
+class _Hashes(dict):
+    """Hashes of words, filled in when a word is first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
 class Shingler:
     """Sets of hashed word n-grams in ascending order; words are hashed once while they are remembered."""
 
     def __init__(self, most_words: int = 300_000):
-        self.words: dict[bytes, int] = {}
+        self.words = _Hashes()
         self.most = most_words
 
     def __call__(self, text: str) -> np.ndarray:
@@ -38,10 +47,7 @@ class Shingler:
             return np.zeros(0, np.uint64)
         if len(self.words) > self.most:
             self.words.clear()
-        known = self.words
-        for word in set(words).difference(known):
-            known[word] = xxhash.xxh3_64_intdigest(word)
-        h = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        h = np.fromiter(map(self.words.__getitem__, words), np.uint64, len(words))
         n = min(N, len(h))
         out = np.full(len(h) - n + 1, n, np.uint64)
         for k in range(n):
@@ -76,7 +82,7 @@ def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
 
 
 def common_grams(texts: DataFrame, total: int) -> np.ndarray:
-    """The n-grams of the lower half of the hash values that many documents have, at most ``COMMON_ENTRIES``.
+    """The n-grams with hash values below ``COMMON_BELOW`` that many documents have, at most ``COMMON_ENTRIES``.
 
     They only decide the order in which sets are compared. An n-gram needs
     ``COMMON_LEAST`` documents, more where the corpus is so large that the list
@@ -90,7 +96,7 @@ def common_grams(texts: DataFrame, total: int) -> np.ndarray:
         for rows in batches:
             for text in rows["text"]:
                 grams = shingle(text)
-                held.append(grams[: np.searchsorted(grams, np.uint64(1 << 63))])
+                held.append(grams[: np.searchsorted(grams, np.uint64(COMMON_BELOW))])
                 size += len(held[-1])
                 if size > PACKED_VALUES:
                     yield _pack(parts, np.sort(np.concatenate(held)))
