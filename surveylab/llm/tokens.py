@@ -16,7 +16,7 @@ from surveylab.llm.tables import Workspace, by_batch, documents, text_or_empty
 
 END_ID = 1
 BLOCK_IDS = 4096
-BLOCKS_AT_ONCE = 1024
+BLOCKS_AT_ONCE = 512
 WORDS_HELD = 300_000
 
 #: One row per block. The lists hold, for each document with ids in the block: its id, its number and its first id's
@@ -49,10 +49,20 @@ class WordTokenizer:
         if new:
             if len(self.known) + len(new) > WORDS_HELD:
                 self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words as lines of one text and split the ids by where their tokens start."""
+        lines = [word.decode() for word in words]
+        ends = np.cumsum([len(line) + 1 for line in lines])
+        found = self.tokenizer.encode("\n".join(lines), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        starts = np.array([start for start, _ in found.offsets], np.int64)
+        cuts = [0, *np.searchsorted(starts, ends).tolist()]
+        for word, begin, end in zip(words, cuts, cuts[1:]):
+            self.known[word] = ids[begin:end].tobytes()
+
 
 def _blocks_of(rows: Iterator[tuple[int, bytes]], vocabulary: int, shard: int) -> Iterator[dict]:
     """Group a shard's documents into coded blocks, holding the ids of ``BLOCKS_AT_ONCE`` blocks at a time."""
