@@ -89,22 +89,10 @@ def arrival_lags(df: DataFrame, source: str) -> DataFrame:
         F.max("lag").alias("max_lag")).select(F.lit(source).alias("source"), "*")
 
 
-# Groups whose sketch estimate is at most this are recounted exactly.
-EXACT_RECOUNT_BELOW = 1000
-
-
-def approx_distinct(df: DataFrame, groups: list[str], value: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per group; small groups are recounted exactly.
-
-    The exact recount touches only the rows of groups the sketch puts below
-    :data:`EXACT_RECOUNT_BELOW`, whose keys are broadcast after a size check.
-    """
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(value, rsd).alias("approx"))
-    small = est.where(F.col("approx") <= EXACT_RECOUNT_BELOW).select(*groups)
-    exact = (df.join(broadcast_if_small(small), groups, "left_semi").groupBy(*groups)
-             .agg(F.countDistinct(value).alias("exact")))
-    return (est.join(exact, groups, "left")
-            .select(*groups, F.coalesce("exact", "approx").cast("long").alias("approx_value")))
+def approx_distinct(df: DataFrame, groups: list[str], value: str, lg_k: int = 14) -> DataFrame:
+    """Distinct counts per group from one HyperLogLog sketch each; ``lg_k`` sets its size and accuracy."""
+    sketch = F.hll_sketch_agg(F.col(value), F.lit(lg_k))
+    return df.groupBy(*groups).agg(F.hll_sketch_estimate(sketch).cast("long").alias("approx_value"))
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, probs: list[float], accuracy: int = 10_000) -> DataFrame:

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from surveylab.operators.reports import approx_distinct
 from surveylab.plans import reports as R
 from tests.oracle import assert_same, duck
 
@@ -40,3 +41,13 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
             below = sum(v < est for v in values)
             at_most = sum(v <= est for v in values)
             assert below - 0.01 * n - 1 <= p * n <= at_most + 0.01 * n + 1
+
+
+def test_distinct_sketch_stays_near_the_exact_count(spark):
+    """Groups of 50, 5,000 and 200,000 different values, each value twice."""
+    sizes = {0: 50, 1: 5_000, 2: 200_000}
+    parts = [spark.range(n).selectExpr(f"{g}L AS g", "concat('v', id) AS v") for g, n in sizes.items()]
+    rows = parts[0].union(parts[1]).union(parts[2])
+    found = {r.g: r.approx_value for r in approx_distinct(rows.union(rows), ["g"], "v").collect()}
+    assert all(abs(found[g] - n) <= 0.03 * n for g, n in sizes.items())
+    assert found[0] == 50
