@@ -50,3 +50,12 @@ def test_split_ignores_partitioning(spark):
 def test_quota_tie_rules():
     assert splits.class_quotas({False: 3, True: 3}, 3) == {False: 2, True: 1}
     assert splits.class_quotas({0: 5, 1: 3}, 2) == {0: 1, 1: 1}
+
+
+def test_select_k_best_keeps_the_highest_scores(spark, sf0001):
+    scores = {r.feature: r.chi2 for r in S.chi2_scores(spark, sf0001).collect()}
+    rows = S.select_k_best(spark, sf0001, k=3)
+    kept = set(rows.first().features)
+    assert kept == set(sorted(scores, key=scores.get, reverse=True)[:3])
+    assert rows.count() == S.chi2_rows(spark, sf0001).count()
+    assert rows.filter(F.size("features") != 3).count() == 0
