@@ -339,24 +339,29 @@ def tree_links(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
                 yield k, other
 
 
-def _verified(texts: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
+def _verified(rows: DataFrame, sets: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
     """Links between the sets of each candidate group.
 
-    ``groups`` has ``node`` and ``component``. A group is dealt into blocks of
-    about ``GROUP_SETS`` sets, and each pair of blocks is joined by itself.
+    ``rows`` has ``row`` and ``text``; ``sets`` names one ``row`` for each
+    ``node``, and only the texts of those rows are read again. ``groups`` has
+    ``node`` and ``component``. A group is dealt into blocks of about
+    ``GROUP_SETS`` sets, and each pair of blocks is joined by itself.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     blocks = F.ceil(F.col("n") / GROUP_SETS).cast("int")
-    dealt = work.keep(groups.join(sizes, "component").select("node", "component", blocks.alias("blocks")))
+    dealt = groups.join(sizes, "component").join(sets.select("node", "row"), "node")
+    dealt = work.keep(dealt.select("row", "node", "component", blocks.alias("blocks")))
     bundles = max(1, dealt.count() // GROUP_SETS)
 
     def name(batches):
         shingle = Shingler()
-        for rows in batches:
-            sets = [shingle(t) for t in rows["text"]]
-            yield {"node": [set_key(s) for s in sets], "grams": [s.tobytes() for s in sets]}
+        for batch in batches:
+            grams = [shingle(t).tobytes() for t in batch["text"]]
+            yield {"node": batch["node"], "component": batch["component"], "blocks": batch["blocks"], "grams": grams}
 
-    named = by_batch(texts, name, "node long, grams binary").join(dealt, "node").dropDuplicates(["node"])
+    chosen = rows.join(dealt, "row").select("text", "node", "component", "blocks")
+    schema = "node long, component long, blocks int, grams binary"
+    named = by_batch(chosen, name, schema).dropDuplicates(["node"])
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = named.withColumn("own", own).withColumn("other", other).select(
@@ -397,15 +402,19 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         shingle = Shingler()
         for rows in batches:
             sets = [shingle(t) for t in rows["text"]]
-            names, bits = [set_key(s) for s in sets], [_signature(s) for s in sets]
-            yield {"doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets], "node": names, "signature": bits}
+            yield {
+                "doc_id": rows["doc_id"], "row": rows["row"], "n_shingles": [len(s) for s in sets],
+                "node": [set_key(s) for s in sets], "signature": [_signature(s) for s in sets],
+            }
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
-    sized = work.keep(by_batch(rows, measure, "doc_id long, n_shingles long, node long, signature binary"))
+    rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
+    sized = work.keep(by_batch(rows, measure, "doc_id long, row long, n_shingles long, node long, signature binary"))
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
-    sets = work.keep(sized.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
-    candidates = _told_apart(candidate_links(texts, total, common_grams(texts, total)), sets, work)
-    found = components(work.keep(_verified(texts, components(candidates, work), work)), work)
+    sets = work.keep(sized.groupBy("node").agg(*[F.first(c).alias(c) for c in ("n_shingles", "signature")], F.min("row").alias("row")))
+    pairs = candidate_links(texts, total, common_grams(texts, total))
+    groups = components(_told_apart(pairs, sets.select("node", "n_shingles", "signature"), work), work)
+    found = components(work.keep(_verified(rows.select("row", "text"), sets, groups, work)), work)
     member = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     placed = work.keep(sized.join(found, "node", "left").select("doc_id", "n_shingles", member.alias("member")))
     least = work.keep(placed.filter("member is not null").groupBy("member").agg(F.min("doc_id").alias("component_id")))
