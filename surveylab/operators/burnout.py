@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveylab.functions.codes import ordinal
-from surveylab.models.scalers import MinMaxColumns
+from surveylab.models.scalers import MinMaxColumns, MinMaxColumnsModel
 from surveylab.schemas import PRODUCTIVITY_CODES, SLEEP_CODES
 
 # (dimension, [(scaled item, reversed?)]) -- a dimension is the mean of its items.
@@ -62,16 +62,18 @@ def category(score: Column, edges=CATEGORY_EDGES, labels=CATEGORY_LABELS) -> Col
     return expr
 
 
+def fit_scaler(df: DataFrame) -> MinMaxColumnsModel:
+    """Minimum and maximum of the five scaled answers; repeated rows don't change them."""
+    return MinMaxColumns(inputCols=SCALED_INPUTS, outputCols=SCALED_OUTPUTS).fit(encode_answers(df))
+
+
 def add_burnout(df: DataFrame, scaler=None) -> DataFrame:
     """Add codes, scaled answers, the three dimensions, Burnout_Score and Burnout_Category.
 
     ``scaler`` is a fitted :class:`MinMaxColumnsModel`; by default it is fitted
     on ``df`` itself (one aggregate of five minima and maxima).
     """
-    coded = encode_answers(df)
-    if scaler is None:
-        scaler = MinMaxColumns(inputCols=SCALED_INPUTS, outputCols=SCALED_OUTPUTS).fit(coded)
-    scaled = scaler.transform(coded)
+    scaled = (scaler or fit_scaler(df)).transform(encode_answers(df))
     dims = {name: _mean(items) for name, items in DIMENSIONS}
     scored = scaled.withColumns(dims)
     score = (F.col(DIMENSION_NAMES[0]) + F.col(DIMENSION_NAMES[1]) + F.col(DIMENSION_NAMES[2])) / F.lit(3.0)

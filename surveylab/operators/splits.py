@@ -27,7 +27,7 @@ def bucket_bits(n: int) -> int:
     """Bits of the hash used as bucket id, so buckets hold about ROWS_PER_BUCKET rows."""
     if n <= ROWS_PER_BUCKET:
         return 0
-    return min(16, math.ceil(math.log2(n / ROWS_PER_BUCKET)))
+    return math.ceil(math.log2(n / ROWS_PER_BUCKET))
 
 
 def hash_rank(df: DataFrame, key: str, seed: int, purpose: str, groups: list[str], n_hint: int) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surveylab.operators.burnout import add_burnout
-from surveylab.operators.ingest import clean_remote, clean_wellbeing
+from surveylab import schemas
+from surveylab.operators.burnout import add_burnout, fit_scaler
+from surveylab.operators.ingest import clean_remote, clean_text_columns, clean_wellbeing
 from surveylab.sources.tables import read_table
 
 
@@ -25,4 +26,6 @@ def remote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def burnout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean well-being answers with the burnout index added (scaler fitted on all rows)."""
-    return add_burnout(wellbeing(spark, data_dir))
+    raw_rows = read_table(spark, data_dir, "wellbeing_responses")
+    scaler = fit_scaler(clean_text_columns(raw_rows, schemas.WELLBEING_LEVELS))
+    return add_burnout(clean_wellbeing(raw_rows), scaler)

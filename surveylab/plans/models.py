@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from surveylab.models import estimators as est
 from surveylab.models.predict import argmax_lowest, assemble, margin_table, prediction_table
-from surveylab.models.scalers import MinMaxColumns
+from surveylab.models.scalers import MinMaxColumns, StandardColumns
 from surveylab.models.trees import ExtraTrees
 from surveylab.plans import selection, tasks
 from surveylab.plans.survey import write_table
@@ -27,6 +27,12 @@ def fit_predict(task: tasks.Task, estimator, train: DataFrame | None = None, tes
     return model, model.transform(assemble(test, task.features))
 
 
+def standardised(task: tasks.Task) -> tasks.Task:
+    """The task with features scaled by the mean and standard deviation of its training rows."""
+    scaler = StandardColumns(inputCols=task.features).fit(task.train)
+    return tasks.Task(scaler.transform(task.rows), task.features, task.key, task.n_classes)
+
+
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1, multinomial) on the status task."""
     task = tasks.status_task(spark, data_dir)
@@ -89,8 +95,8 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hinge-loss linear SVM (C = 1) on the return-onsite task; margin of class 1."""
-    task = tasks.return_task(spark, data_dir)
+    """Hinge-loss linear SVM (C = 1) on standardised return-onsite features; margin of class 1."""
+    task = standardised(tasks.return_task(spark, data_dir))
     _, scored = fit_predict(task, est.linear_svm(1.0))
     table = margin_table(scored, task.key)
     return table.withColumn("margin", F.array(F.col("margin")[1]))
@@ -114,8 +120,6 @@ def combined_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(ranked, f"{run_folder(spark, 'combined_ranking')}/ranking")
 
 
-
-
 def rank_absolute(spark: SparkSession, features: list[str], values, k: int) -> DataFrame:
     """(rank, feature, abs_coefficient) of the ``k`` largest absolute values, ties to the earlier feature."""
     ordered = sorted(enumerate(abs(float(v)) for v in values), key=lambda p: (-p[1], p[0]))[:k]
@@ -124,7 +128,7 @@ def rank_absolute(spark: SparkSession, features: list[str], values, k: int) -> D
 
 
 def coefficient_importance(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Largest absolute coefficients of the return-onsite logistic regression (first coefficient row)."""
-    task = tasks.return_task(spark, data_dir)
+    """Largest absolute coefficients of the return-onsite logistic regression on standardised features."""
+    task = standardised(tasks.return_task(spark, data_dir))
     model = est.logistic(1.0, 1000).fit(assemble(task.train, task.features))
     return rank_absolute(spark, task.features, model.coefficientMatrix.toArray()[0], k)

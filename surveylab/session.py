@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names for checkpoints.
 
@@ -14,9 +18,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder. Jobs write their tables and stream checkpoints below it, so it
     must be a path that every executor can reach.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = configured_checkpoint_dir(spark)
     if not path:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "
@@ -27,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` when none is set."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = configured_checkpoint_dir(spark)
     if not path:
         spark.sparkContext.setCheckpointDir(fallback)
         spark.conf.set("spark.checkpoint.dir", fallback)
