@@ -20,7 +20,8 @@ from surveylab.llm.tables import Workspace, by_batch, documents, text_or_empty
 LENGTH = 200
 ANCHOR = 32
 SPAN = LENGTH - ANCHOR + 1  # anchors that start within one string
-SHARD_BYTES = 4 << 20
+KEY_BITS = 21  # three numbers fill the 63 bits of a sort key
+SHARD_BYTES = 2_000_000
 HELD = 1 << 20
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -65,38 +66,35 @@ def suffix_ranks(raw: bytes) -> tuple[np.ndarray, dict[int, np.ndarray]]:
 
     Larsson-Sadakane refinement: suffixes are sorted by eight bytes, then
     repeatedly by the rank of what follows, and only those that still share a
-    rank are sorted again.
+    rank are sorted again. Rank, following rank and position share one integer
+    as the sort key, so ``raw`` must be shorter than 2 MiB.
     """
-    words = _words(raw + bytes(8), ">u8")[: len(raw)].astype(np.uint64)
-    order = np.argsort(words, kind="stable")
-    ranks = {}
-    rank = _ranked(order, words[order][1:] != words[order][:-1])
-    h = 8
+    size = len(raw)
+    if size >= 1 << KEY_BITS:
+        raise ValueError(f"a suffix array holds less than {1 << KEY_BITS} bytes, not {size}")
+    words = _words(raw + bytes(8), ">u8")[:size].astype(np.uint64)
+    order = np.argsort(words)
+    words = words[order]
+    new = np.ones(size + 1, bool)
+    new[1:-1] = words[1:] != words[:-1]
+    ranks, h = {}, 8
     while h < 256:
+        along = np.cumsum(new[:-1]) - 1
+        rank = np.empty(size, np.int64)
+        rank[order] = along
         if h in (8, 64, 128):
             ranks[h] = rank
-        along = rank[order]
-        tied = np.zeros(len(order), bool)
-        tied[1:] = along[1:] == along[:-1]
-        tied[:-1] |= tied[1:]
-        rows = np.flatnonzero(tied)
+        rows = np.flatnonzero(~(new[:-1] & new[1:]))
+        follow = np.concatenate([rank[h:] + 1, np.zeros(min(h, size), np.int64)])
         suffixes = order[rows]
-        after = np.where(suffixes + h < len(rank), rank[np.minimum(suffixes + h, len(rank) - 1)] + 1, 0)
-        again = np.lexsort((after, along[rows]))
-        order[rows] = suffixes[again]
-        follow = np.zeros(len(order), np.int64)
-        follow[rows] = after[again]
-        rank = _ranked(order, (along[1:] != along[:-1]) | (follow[1:] != follow[:-1]))
+        keys = np.sort((along[rows] << 2 * KEY_BITS) | (follow[suffixes] << KEY_BITS) | suffixes)
+        order[rows] = keys & ((1 << KEY_BITS) - 1)
+        keys >>= KEY_BITS
+        new[rows[1:]] = keys[1:] != keys[:-1]
         h *= 2
     return order, ranks
 
 
-def _ranked(order: np.ndarray, new: np.ndarray) -> np.ndarray:
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.concatenate([[0], np.cumsum(new)]) if len(order) else 0
-    return rank
-
-
 def same_strings(raw: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``starts`` in suffix order, and a number for each: equal if the strings of ``LENGTH`` bytes there are."""
     order, ranks = suffix_ranks(raw)
@@ -239,7 +237,7 @@ def repeated_spans(texts: DataFrame, work: Workspace) -> DataFrame:
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = work.keep(_repeated_anchors(texts, max(1, size // (64 * HELD))))
-    parts = max(1, found.count() * 2 * LENGTH // SHARD_BYTES)
+    parts = max(1, found.count() * 4 * LENGTH // SHARD_BYTES)  # about half a shard each
     wanted = found.groupBy("node").agg(F.collect_set(F.struct("at", "anchor")).alias("anchors"))
     whole = texts.groupBy("node").agg(F.first("text").alias("text")).join(wanted, "node")
 

@@ -84,3 +84,13 @@ def test_shards_find_what_one_suffix_array_finds(texts, monkeypatch):
     monkeypatch.setattr(repeats, "SHARD_BYTES", 2000)
     assert repeats._repeated_starts(pieces, homes, several) == whole
     assert any(whole)
+
+
+def test_suffix_ranks_order_all_suffixes():
+    raw = b"abracadabra " * 40 + b"a" * 300 + bytes(range(256))
+    order, ranks = repeats.suffix_ranks(raw)
+    assert [raw[k : k + 256] for k in order] == sorted(raw[k : k + 256] for k in range(len(raw)))
+    for width, rank in ranks.items():
+        names = sorted({raw[k : k + width].ljust(width, b"\0") for k in range(len(raw) - width)})
+        found = [int(rank[k]) for k in sorted(range(len(raw) - width), key=lambda k: raw[k : k + width])]
+        assert found == sorted(found) and len(set(found)) == len(names)
