@@ -61,10 +61,10 @@ def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     return at, np.concatenate(hashes)[first]
 
 
-def suffix_ranks(raw: bytes) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-    """The suffix array of ``raw`` by its first 256 bytes, and the ranks by 8, 64 and 128 bytes.
+def suffix_order(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of ``raw`` by its first ``LENGTH`` bytes, and whether each differs there from the one before.
 
-    Larsson-Sadakane refinement: suffixes are sorted by eight bytes, then
+    Larsson-Sadakane refinement: suffixes are sorted by five bytes, then
     repeatedly by the rank of what follows, and only those that still share a
     rank are sorted again. Rank, following rank and position share one integer
     as the sort key, so ``raw`` must be shorter than 2 MiB.
@@ -72,40 +72,37 @@ def suffix_ranks(raw: bytes) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     size = len(raw)
     if size >= 1 << KEY_BITS:
         raise ValueError(f"a suffix array holds less than {1 << KEY_BITS} bytes, not {size}")
-    words = _words(raw + bytes(8), ">u8")[:size].astype(np.uint64)
-    order = np.argsort(words)
-    words = words[order]
+    places = (1 << KEY_BITS) - 1
+    keys = _words(raw + bytes(8), ">u8")[:size].astype(np.uint64) >> np.uint64(24)
+    keys = np.sort((keys << np.uint64(KEY_BITS)).view(np.int64) | np.arange(size))
+    order = keys & places
+    keys >>= KEY_BITS
     new = np.ones(size + 1, bool)
-    new[1:-1] = words[1:] != words[:-1]
-    ranks, h = {}, 8
-    while h < 256:
-        along = np.cumsum(new[:-1]) - 1
-        rank = np.empty(size, np.int64)
+    new[1:-1] = keys[1:] != keys[:-1]
+    have, rank = 5, np.empty(size, np.int32)
+    while have < LENGTH:
+        step = min(have, LENGTH - have)
+        along = np.cumsum(new[:-1])
         rank[order] = along
-        if h in (8, 64, 128):
-            ranks[h] = rank
         rows = np.flatnonzero(~(new[:-1] & new[1:]))
-        follow = np.concatenate([rank[h:] + 1, np.zeros(min(h, size), np.int64)])
         suffixes = order[rows]
-        keys = np.sort((along[rows] << 2 * KEY_BITS) | (follow[suffixes] << KEY_BITS) | suffixes)
-        order[rows] = keys & ((1 << KEY_BITS) - 1)
+        follow = np.concatenate([rank[step:], np.zeros(min(step, size), np.int32)])[suffixes].astype(np.int64)
+        keys = np.sort((along[rows] << 2 * KEY_BITS) | (follow << KEY_BITS) | suffixes)
+        order[rows] = keys & places
         keys >>= KEY_BITS
         new[rows[1:]] = keys[1:] != keys[:-1]
-        h *= 2
-    return order, ranks
+        have += step
+    return order, new[:-1]
 
 
 def same_strings(raw: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``starts`` in suffix order, and a number for each: equal if the strings of ``LENGTH`` bytes there are."""
-    order, ranks = suffix_ranks(raw)
+    order, new = suffix_order(raw)
     wanted = np.zeros(len(raw), bool)
     wanted[starts] = True
-    order = order[wanted[order]]
-    parts = [ranks[128][order], ranks[64][order + 128], ranks[8][order + 192]]  # 128 + 64 + 8 bytes
-    new = np.zeros(len(order), bool)
-    for part in parts:
-        new[1:] |= part[1:] != part[:-1]
-    return order, np.cumsum(new)
+    chosen = wanted[order]
+    group = np.cumsum(new)[chosen]
+    return order[chosen], np.cumsum(np.diff(group, prepend=group[:1]) != 0)
 
 
 class Shard:

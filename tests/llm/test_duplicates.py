@@ -86,11 +86,10 @@ def test_shards_find_what_one_suffix_array_finds(texts, monkeypatch):
     assert any(whole)
 
 
-def test_suffix_ranks_order_all_suffixes():
+def test_suffix_order_sorts_and_groups_all_suffixes():
     raw = b"abracadabra " * 40 + b"a" * 300 + bytes(range(256))
-    order, ranks = repeats.suffix_ranks(raw)
-    assert [raw[k : k + 256] for k in order] == sorted(raw[k : k + 256] for k in range(len(raw)))
-    for width, rank in ranks.items():
-        names = sorted({raw[k : k + width].ljust(width, b"\0") for k in range(len(raw) - width)})
-        found = [int(rank[k]) for k in sorted(range(len(raw) - width), key=lambda k: raw[k : k + width])]
-        assert found == sorted(found) and len(set(found)) == len(names)
+    order, new = repeats.suffix_order(raw)
+    found = [raw[k : k + repeats.LENGTH] for k in order]
+    assert found == sorted(raw[k : k + repeats.LENGTH] for k in range(len(raw)))
+    assert new.tolist() == [k == 0 or found[k] != found[k - 1] for k in range(len(found))]
+    assert [len(part) for part in repeats.suffix_order(b"")] == [0, 0]
