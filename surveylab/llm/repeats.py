@@ -184,6 +184,9 @@ def _repeated_anchors(texts: DataFrame, parts: int) -> DataFrame:
             hashes, nodes, places = map(np.concatenate, zip(*held))
             order = np.lexsort((places, nodes, hashes))
             hashes, nodes, places = hashes[order].view(np.int64), nodes[order], places[order]
+            # Copies of a text in several batches post the same places, which count once.
+            new = np.concatenate([[True], (np.diff(hashes) != 0) | (np.diff(nodes) != 0) | (np.diff(places) != 0)])
+            hashes, nodes, places = hashes[new], nodes[new], places[new]
             same = np.concatenate([[False], hashes[1:] == hashes[:-1]])
             first = np.maximum.accumulate(np.where(same, 0, np.arange(len(hashes))))
             sure = np.arange(len(hashes)) - first > 1

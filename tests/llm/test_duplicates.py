@@ -77,6 +77,25 @@ def test_cut_repeats_matches_all_strings(docs, texts, no_docs):
     assert repeats.cut_repeats(no_docs).count() == 0
 
 
+def test_cut_repeats_counts_copies_in_other_batches_once(spark):
+    draw = np.random.default_rng(3)
+    word = lambda n: bytes(draw.integers(97, 123, n).astype(np.uint8)).decode()
+    texts = []
+    for _ in range(8):
+        shared = word(200)
+        copied = word(150) + shared
+        texts += [copied, copied, shared + word(150)]
+    texts = list(enumerate(texts))
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        rows = repeats.cut_repeats(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    want = [(k, *found) for (k, _), found in zip(texts, _without_repeats(texts))]
+    assert _sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows) == _sorted(want)
+
+
 def test_shards_find_what_one_suffix_array_finds(texts, monkeypatch):
     pieces = list(dict.fromkeys(t.encode() for _, t in texts if t and len(t) >= 200))
     homes, several = np.arange(len(pieces)) << 40, np.zeros(len(pieces), bool)
