@@ -3,7 +3,9 @@
 Equal strings of ``LENGTH`` bytes have the same anchors: 32-byte pieces whose
 hash is least within the string. Anchors that occur once rule a repeat out.
 Around the others the text is cut out and sent to the anchor's shard, so equal
-strings meet there, and a suffix array per shard finds them exactly.
+strings meet there, and a suffix array per shard finds them exactly. An anchor
+with more places than a shard holds is dealt over several; these then compare
+their distinct strings by 128-bit names.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveylab.llm.tables import Workspace, by_batch, documents, text_or_empty
@@ -230,6 +233,18 @@ def _repeated_anchors(texts: DataFrame, parts: int) -> DataFrame:
     return by_batch(texts, post, schema).groupBy("part").applyInArrow(meet, "anchor long, node long, at long")
 
 
+def deal_places(found: DataFrame, work: Workspace) -> DataFrame:
+    """Add ``part``, the group that compares a place, and ``dealt``, whether other groups have places of its anchor too."""
+    held = SHARD_BYTES // (4 * LENGTH)  # about half a shard each
+    parts = F.lit(max(1, found.count() // held))
+    common = work.keep(found.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > held))
+    ways = F.ceil(F.col("n") / held)
+    turn = F.when(F.col("n").isNull(), 0).otherwise(F.pmod(F.xxhash64("node", "at"), ways))
+    return found.join(common, "anchor", "left").select(
+        "node", "at", F.pmod(F.pmod("anchor", parts) + turn, parts).alias("part"), F.col("n").isNotNull().alias("dealt")
+    )
+
+
 def repeated_spans(texts: DataFrame, work: Workspace) -> DataFrame:
     """``node`` and ``spans``, sorted (start, end) pairs of repeated bytes, for each distinct text that has any.
 
@@ -237,8 +252,7 @@ def repeated_spans(texts: DataFrame, work: Workspace) -> DataFrame:
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = work.keep(_repeated_anchors(texts, max(1, size // (64 * HELD))))
-    parts = max(1, found.count() * 4 * LENGTH // SHARD_BYTES)  # about half a shard each
-    wanted = found.groupBy("node").agg(F.collect_set(F.struct("at", "anchor")).alias("anchors"))
+    wanted = deal_places(found, work).groupBy("node").agg(F.collect_set(F.struct("at", "part", "dealt")).alias("anchors"))
     whole = texts.groupBy("node").agg(F.first("text").alias("text")).join(wanted, "node")
 
     def cut(batches):
@@ -248,29 +262,47 @@ def repeated_spans(texts: DataFrame, work: Workspace) -> DataFrame:
                 for place in places:
                     begin = max(0, place["at"] - SPAN + 1)
                     piece = raw[begin : place["at"] + LENGTH]
-                    pieces.setdefault((place["anchor"] % parts, piece), []).append(begin)
-                yield {
-                    "part": [part for part, _ in pieces], "piece": [piece for _, piece in pieces],
-                    "node": [node] * len(pieces), "begins": list(pieces.values()),
-                }
+                    pieces.setdefault((place["part"], place["dealt"], piece), []).append(begin)
+                part, dealt, piece = zip(*pieces)
+                yield {"part": part, "dealt": dealt, "piece": piece, "node": [node] * len(pieces), "begins": list(pieces.values())}
 
     def compare(table: pa.Table) -> pa.Table:
         homes: dict[bytes, list[tuple[int, int]]] = {}
-        for piece, node, begins in zip(*(table.column(c).to_pylist() for c in ("piece", "node", "begins"))):
+        shared = set()
+        for piece, node, begins, dealt in zip(*(table.column(c).to_pylist() for c in ("piece", "node", "begins", "dealt"))):
             homes.setdefault(piece, []).extend((node, begin) for begin in begins)
+            if dealt:
+                shared.add(piece)
         numbers = {node: k << 40 for k, node in enumerate({node for places in homes.values() for node, _ in places})}
         home = np.array([numbers[places[0][0]] + places[0][1] for places in homes.values()])
         several = np.array([len(set(places)) > 1 for places in homes.values()])
+        found = _repeated_starts(list(homes), home, several)
         out = [
-            (node, begin + a, begin + b + LENGTH)
-            for runs, places in zip(_repeated_starts(list(homes), home, several), homes.values())
+            (node, begin + a, begin + b + LENGTH, None)
+            for runs, places in zip(found, homes.values())
             for node, begin in places
             for a, b in runs
         ]
-        return pa.table({name: pa.array([row[k] for row in out], pa.int64()) for k, name in enumerate(("node", "start", "end"))})
-
-    pieces = by_batch(whole, cut, "part int, piece binary, node long, begins array<long>")
-    spans = pieces.groupBy("part").applyInArrow(compare, "node long, start long, end long")
+        # Each distinct string of a dealt anchor once: with its place, or without one if it is known to be repeated.
+        strings: dict[bytes, tuple] = {}
+        for runs, (piece, places) in zip(found, homes.items()):
+            if piece in shared:
+                node, begin = places[0]
+                known = {k for a, b in runs for k in range(a, b + 1)}
+                for k in range(len(piece) - LENGTH + 1):
+                    place = (None, None, None) if k in known else (node, begin + k, begin + k + LENGTH)
+                    strings[xxhash.xxh3_128_digest(piece[k : k + LENGTH])] = place
+        out += [(*place, string) for string, place in strings.items()]
+        return pa.table({f.name: pa.array([row[k] for row in out], f.type) for k, f in enumerate(compared)})
+
+    compared = pa.schema([("node", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("string", pa.binary())])
+    pieces = by_batch(whole, cut, "part long, dealt boolean, piece binary, node long, begins array<long>")
+    rows = pieces.groupBy("part").applyInArrow(compare, "node long, start long, end long, string binary")
+    # Each group names a string once, so few rows share a name. Spans without a name only pass through.
+    same = Window.partitionBy("string", F.when(F.col("string").isNull(), F.col("node")))
+    place = F.struct("node", "start")
+    spans = rows.select("*", F.min(place).over(same).alias("low"), F.max(place).over(same).alias("high"))
+    spans = spans.filter("node is not null and (string is null or low <> high)")
     return work.keep(spans.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
 

@@ -77,14 +77,17 @@ def test_cut_repeats_matches_all_strings(docs, texts, no_docs):
     assert repeats.cut_repeats(no_docs).count() == 0
 
 
+def _letters(draw, n):
+    return bytes(draw.integers(97, 123, n).astype(np.uint8)).decode()
+
+
 def test_cut_repeats_counts_copies_in_other_batches_once(spark):
     draw = np.random.default_rng(3)
-    word = lambda n: bytes(draw.integers(97, 123, n).astype(np.uint8)).decode()
     texts = []
     for _ in range(8):
-        shared = word(200)
-        copied = word(150) + shared
-        texts += [copied, copied, shared + word(150)]
+        shared = _letters(draw, 200)
+        copied = _letters(draw, 150) + shared
+        texts += [copied, copied, shared + _letters(draw, 150)]
     texts = list(enumerate(texts))
     size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
@@ -96,6 +99,26 @@ def test_cut_repeats_counts_copies_in_other_batches_once(spark):
     assert _sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows) == _sorted(want)
 
 
+def test_a_passage_in_most_texts_is_dealt_over_several_groups(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    passage = _letters(draw, 300)
+    before = [_letters(draw, 60) for _ in range(60)]  # each stands before the passage in two texts
+    texts = list(enumerate(_letters(draw, 100) + before[k % 60] + passage + _letters(draw, 100) for k in range(120)))
+    sizes, deal = [], repeats.deal_places
+
+    def dealt(found, work):
+        places = deal(found, work)
+        sizes.extend(r["count"] for r in places.groupBy("part").count().collect())
+        return places
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 16_000)  # 20 places
+    monkeypatch.setattr(repeats, "deal_places", dealt)
+    rows = repeats.cut_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    want = [(k, *found) for (k, _), found in zip(texts, _without_repeats(texts))]
+    assert _sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows) == _sorted(want)
+    assert max(sizes) < 60 < 120 < sum(sizes)
+
+
 def test_shards_find_what_one_suffix_array_finds(texts, monkeypatch):
     pieces = list(dict.fromkeys(t.encode() for _, t in texts if t and len(t) >= 200))
     homes, several = np.arange(len(pieces)) << 40, np.zeros(len(pieces), bool)
