@@ -8,11 +8,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylab.llm.components import components
-from surveylab.llm.tables import Workspace, by_batch, documents, text_or_empty
+from surveylab.llm.tables import WORD, Workspace, by_batch, documents, text_or_empty
 
 N = 5
 #: Sets link when SHARE[1] * intersection >= SHARE[0] * union.
@@ -386,16 +386,12 @@ def _verified(rows: DataFrame, sets: DataFrame, groups: DataFrame, work: Workspa
     return placed.groupBy("bundle").applyInArrow(join, "a long, b long")
 
 
-def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+def _address(docs: DataFrame, key: str, text: str) -> Column:
+    return F.xxhash64(docs[key].cast("long"), F.coalesce(docs[text].cast("string"), F.lit("")))
 
-    Documents link when their sets of word 5-grams (ASCII letters in lower
-    case) have a Jaccard similarity of 0.75 or more. A text of fewer words is
-    one n-gram; a null text or one without words links with nothing. The
-    component is named by the smallest id that links lead to. Repeated rows and
-    equal sets belong together. Sets are named by 64-bit hashes.
-    """
-    work = Workspace(docs.sparkSession, "ngram_join")
+
+def _members(docs: DataFrame, key: str, text: str, work: Workspace) -> DataFrame:
+    """``doc_id``, ``row``, ``n_shingles`` and ``member``, the component's number, of every document; null without words."""
     texts = docs.select(text_or_empty(text).alias("text"))
 
     def measure(batches):
@@ -408,7 +404,7 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
             }
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
-    rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
+    rows = rows.withColumn("row", _address(rows, "doc_id", "text"))
     sized = work.keep(by_batch(rows, measure, "doc_id long, row long, n_shingles long, node long, signature binary"))
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
     sets = work.keep(sized.groupBy("node").agg(*[F.first(c).alias(c) for c in ("n_shingles", "signature")], F.min("row").alias("row")))
@@ -416,7 +412,20 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     groups = components(_told_apart(pairs, sets.select("node", "n_shingles", "signature"), work), work)
     found = components(work.keep(_verified(rows.select("row", "text"), sets, groups, work)), work)
     member = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
-    placed = work.keep(sized.join(found, "node", "left").select("doc_id", "n_shingles", member.alias("member")))
+    return work.keep(sized.join(found, "node", "left").select("doc_id", "row", "n_shingles", member.alias("member")))
+
+
+def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    Documents link when their sets of word 5-grams (ASCII letters in lower
+    case) have a Jaccard similarity of 0.75 or more. A text of fewer words is
+    one n-gram; a null text or one without words links with nothing. The
+    component is named by the smallest id that links lead to. Repeated rows and
+    equal sets belong together. Sets are named by 64-bit hashes.
+    """
+    work = Workspace(docs.sparkSession, "ngram_join")
+    placed = _members(docs, key, text, work)
     least = work.keep(placed.filter("member is not null").groupBy("member").agg(F.min("doc_id").alias("component_id")))
     return placed.join(least, "member", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -424,10 +433,21 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 
 def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id. Of repeated rows one stays."""
-    placed = linked_documents(docs, key, text)
-    dropped = placed.filter("doc_id <> component_id").select(F.col("doc_id").alias(key))
-    return docs.join(dropped, key, "left_anti").select(*docs.columns).dropDuplicates()
+    """``docs`` with one document of each component: the one with the smallest id, null ids last.
+
+    Of documents with equal id and text one stays. Documents without words are
+    in no component; of these only fully repeated rows are dropped.
+    """
+    work = Workspace(docs.sparkSession, "without_near_copies")
+    placed = _members(docs, key, text, work).filter("member is not null")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    first = work.keep(placed.groupBy("member").agg(F.min(order).alias("first")))
+    dropped = placed.join(first, "member").filter(order != F.col("first")).select("doc_id", "row")
+    same = docs[key].cast("long").eqNullSafe(dropped["doc_id"]) & (_address(docs, key, text) == dropped["row"])
+    others = F.struct(F.lit(0).alias("none"), *(c for c in docs.columns if c not in (key, text)))
+    left = docs.join(dropped, same, "left_anti")
+    wordless = ~text_or_empty(text).rlike(WORD)
+    return left.withColumn("_others", F.when(wordless, others)).dropDuplicates([key, text, "_others"]).select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,16 @@ def test_linked_documents_match_all_pairs(docs, texts, no_docs):
     assert {r.doc_id for r in kept.collect() if r.doc_id is not None} == {r.component_id for r in rows} - {None}
 
 
+def test_one_near_copy_stays_without_ids(spark, texts):
+    first, second = texts[7][1], texts[8][1]
+    rows = [(None, first, "a"), (None, first, "b"), (None, f"{first} more", "a"), (5, second, "a"), (None, second, "a"),
+            (6, second, "b"), (None, None, "a"), (None, None, "b"), (None, None, "b")]
+    kept = ngram_join.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sum((r.text or "").startswith(first) for r in kept) == 1
+    assert [r.doc_id for r in kept if r.text == second] == [5]
+    assert sorted(r.source for r in kept if r.text is None) == ["a", "b"]
+
+
 def test_prefix_tree_finds_each_linked_set_once():
     draw = np.random.default_rng(2)
     base = np.unique(draw.integers(0, 10**6, 60).astype(np.uint64))
