@@ -19,6 +19,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9][0-9.]*")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_GROUPED = re.compile(r"(?<![\w@])(?:\((?=[0-9]+\)))?([0-9](?:\)?[ .-]?\(?[0-9])+)(?![\w@])")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -95,12 +96,22 @@ def _cue(text: str, start: int) -> str:
     return re.sub(r"[0-9]+", "0", before[-1][-24:].lower()) if before else ""
 
 
+def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text with line breaks in place of the sorted spans."""
+    out, at = [], 0
+    for a, b in spans:
+        if b > at:
+            out += [text[at : max(a, at)], "\n" * (b - max(a, at))]
+            at = b
+    return "".join([*out, text[at:]])
+
+
 def mentions(text: str) -> list[tuple[str, int, int, str, str, bool]]:
-    """(kind, start, end, cue, value, known) of all known formats and of other words that could be identifiers."""
+    """(kind, start, end, cue, value, known) of all known formats, and of other words and groups of digits that could be identifiers."""
     found = known_formats(text)
     out = [(kind, a, b, _cue(text, a), text[a:b].lower()[:80], True) for kind, a, b in found]
     taken = sorted((a, b) for _, a, b in found)
-    k = 0
+    k, starts = 0, set()
     for m in re.finditer(r"\S*[0-9@]\S*", text) if re.search("[0-9@]", text) else ():
         word = m[0].strip(".,;:!?()[]{}<>\"'")
         if not 7 <= len(word) <= 64 or not (kinds := plausible(word)):
@@ -110,6 +121,10 @@ def mentions(text: str) -> list[tuple[str, int, int, str, str, bool]]:
             k += 1
         if all(b <= start or a >= start + len(word) for a, b in taken[k : k + 4]):
             out += [(kind, start, start + len(word), _cue(text, start), word.lower(), False) for kind in kinds]
+            starts.add(start)
+    for m in _GROUPED.finditer(_blanked(text, taken)):
+        if " " in m[0] and len(m[0]) <= 64 and m.start(1) not in starts:
+            out += [(kind, *m.span(), _cue(text, m.start()), m[0], False) for kind in plausible(m[0])]
     return out
 
 

@@ -76,6 +76,22 @@ def test_cues_find_numbers_in_another_notation(spark):
     assert not found[91].found and not found[92].known and len(found[0].known) == 1
 
 
+def test_groups_of_digits_are_mentions():
+    # Made-up numbers.
+    for text, want in {
+        "call 555 010 7777 now": ["555 010 7777"], "call (555) 010-7777.": ["(555) 010-7777"], "call 555-010-7777 2024": ["555-010-7777"],
+        "call 555 010 7777 10.0.0.1": ["555 010 7777"], "v2 300 4000": [], "a 12 345 b": [], "call 555 010\n7777": [],
+    }.items():
+        assert [text[a:b] for _, a, b, cue, _, known in pii.mentions(text) if cue == "call" and not known] == want
+
+
+def test_cues_find_spaced_numbers(spark):
+    # Made-up phone numbers; the last has no country code.
+    rows = [(k, f"please call +1 555 010 {1000 + k} now") for k in range(40)] + [(90, "or call 555 010 7777 now")]
+    found = {r.doc_id: r for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(s.start, s.end) for s in found[90].found] == [(8, 20)]
+
+
 def test_passages_are_found_with_few_edits(spark, docs, texts, no_docs):
     passage = texts[7][1][:300]
     edited = passage[:100] + "zz" + passage[105:200] + passage[203:]
