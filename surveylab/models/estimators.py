@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -50,10 +49,6 @@ def logistic(C: float = 1.0, max_iter: int = 3000, elastic_net: float = 0.0) ->
     return CRegularized(C=C, kind="logistic", maxIter=max_iter, elasticNet=elastic_net)
 
 
-def linear_svm(C: float = 1.0, max_iter: int = 1000) -> CRegularized:
-    return CRegularized(C=C, kind="svm", maxIter=max_iter)
-
-
 def gaussian_nb() -> NaiveBayes:
     """Gaussian naive Bayes; variances get 1e-9 x the largest feature variance added."""
     return NaiveBayes(modelType="gaussian")
@@ -63,26 +58,3 @@ def decision_tree(max_depth: int = 6, min_leaf: int = 4) -> DecisionTreeClassifi
     """Gini tree; a leaf keeps at least ``min_leaf`` rows, so a split needs twice that."""
     return DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf, impurity="gini", maxBins=256,
                                   seed=SEED)
-
-
-# Random forest presets: 100 deep trees, or 200 trees of depth 8 with sqrt features and leaves of 4.
-FOREST_PRESETS = {
-    "a": dict(numTrees=100, maxDepth=15),
-    "b": dict(numTrees=200, maxDepth=8, featureSubsetStrategy="sqrt", minInstancesPerNode=4),
-}
-
-
-def random_forest(preset: str = "a") -> RandomForestClassifier:
-    return RandomForestClassifier(seed=SEED, maxBins=64, impurity="gini", **FOREST_PRESETS[preset])
-
-
-def gradient_boosting(trees: int = 200, depth: int = 4, rate: float = 0.05, subsample: float = 0.8) -> GBTClassifier:
-    """Log-loss boosted regression trees (binary labels)."""
-    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, subsamplingRate=subsample,
-                         lossType="logistic", seed=SEED, maxBins=64)
-
-
-def mlp(n_features: int, n_classes: int, hidden=(100, 50), max_iter: int = 150) -> MultilayerPerceptronClassifier:
-    """Feed-forward network with sigmoid hidden layers and a softmax output."""
-    return MultilayerPerceptronClassifier(layers=[n_features, *hidden, n_classes], maxIter=max_iter, seed=SEED,
-                                          tol=1e-6, blockSize=128)

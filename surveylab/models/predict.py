@@ -23,10 +23,3 @@ def prediction_table(scored: DataFrame, key: str, label: str = "label", prob_col
     probs = vector_to_array(F.col(prob_col))
     return scored.select(key, F.col(label).cast("long").alias("actual"), argmax_lowest(probs).alias("prediction"),
                          probs.alias("probability"))
-
-
-def margin_table(scored: DataFrame, key: str, label: str = "label") -> DataFrame:
-    """(key, actual, prediction, margin) for margin classifiers such as linear SVMs."""
-    raw = vector_to_array(F.col("rawPrediction"))
-    return scored.select(key, F.col(label).cast("long").alias("actual"), F.col("prediction").cast("long"),
-                         raw.alias("margin"))

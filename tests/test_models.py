@@ -1,10 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from surveylab.models.trees import ExtraTrees
 from surveylab.plans import models as M
 
-PROBABILITY_JOBS = [M.logistic_regression, M.gaussian_nb, M.decision_tree, M.mlp, M.extra_trees]
+PROBABILITY_JOBS = [M.logistic_regression, M.gaussian_nb, M.decision_tree, M.mlp, M.extra_trees, M.adaboost]
 
 
 def check_predictions(df, n_classes):
@@ -38,8 +37,10 @@ def test_random_forest_presets(spark, sf0001):
         check_predictions(df.where(F.col("preset") == preset).drop("preset"), 3)
 
 
-def test_gradient_boosting_binary(spark, sf0001):
-    check_predictions(M.gradient_boosting(spark, sf0001), 2)
+def test_boosting_presets(spark, sf0001):
+    df = M.regularized_boosting(spark, sf0001)
+    for preset in ("xgb", "lgbm"):
+        check_predictions(df.where(F.col("preset") == preset).drop("preset"), 2)
 
 
 def test_linear_svm_margin_sign_gives_prediction(spark, sf0001):
@@ -48,20 +49,6 @@ def test_linear_svm_margin_sign_gives_prediction(spark, sf0001):
         assert r.prediction == (1 if r.margin[0] > 0 else 0)
 
 
-def test_extra_trees_separates_a_clean_split(spark):
-    # Made-up rows: the label is exactly x > 0.5, y is noise.
-    rows = [(float(i) / 200, float((i * 37) % 11), int(i > 100)) for i in range(200)]
-    df = spark.createDataFrame(rows, "x double, y double, label long")
-    model = ExtraTrees(featureCols=["x", "y"], labelCol="label", numTrees=30, maxDepth=6, minLeaf=1,
-                       maxFeatures="all", seed=3).fit(df)
-    scored = model.transform(df).collect()
-    hits = sum((r.probability[1] > r.probability[0]) == bool(r.label) for r in scored)
-    assert hits / len(scored) > 0.97
-    importances = list(model.featureImportances)
-    assert importances[0] > importances[1]
-    assert sum(importances) == pytest.approx(1.0)
-
-
 def test_combined_ranking_is_a_permutation(spark, sf0001):
     rows = M.tree_scores(spark, sf0001).collect()
     assert sum(r.importance for r in rows) == pytest.approx(1.0, abs=1e-6)
