@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import warnings
 from collections import deque
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,10 +34,10 @@ class Kernel:
     gamma: float | str = "scale"
     degree: int = 3
 
-    def between(self, x: np.ndarray, z: np.ndarray, gamma: float) -> np.ndarray:
+    def between(self, x: np.ndarray, z: np.ndarray, gamma: float, times: Callable = np.matmul) -> np.ndarray:
         if self.kind == "poly":
-            return (gamma * x @ z.T) ** self.degree
-        far = (x**2).sum(1)[:, None] + (z**2).sum(1) - 2 * x @ z.T
+            return (gamma * times(x, z.T)) ** self.degree
+        far = (x**2).sum(1)[:, None] + (z**2).sum(1) - 2 * times(x, z.T)
         return np.exp(-gamma * np.maximum(far, 0))
 
 
@@ -322,16 +322,25 @@ def _descend(blocks: Blocks, learning: list[_Learning]) -> list[np.ndarray]:
     return [found[i] for i in range(len(learning))]
 
 
+def row_by_row(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """The matrix product, rounded alike for a row whatever other rows are in the batch."""
+    out = np.zeros((len(x), w.shape[1]))
+    for column, weights in zip(x.T, w):
+        out += column[:, None] * weights
+    return out
+
+
 def outputs(model: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     """The last layer's values: margins of a support vector machine, else log-odds up to a constant per row."""
     x = (x - model["offset"]) / model["scale"]
     if "landmarks" in model:
         kernel = Kernel("poly" if model["poly"] else "rbf", degree=int(model["poly"]))
-        x = kernel.between(x, model["landmarks"], float(model["gamma"])) @ model["whiten"]
+        x = kernel.between(x, model["landmarks"], float(model["gamma"]), row_by_row)
+        x = row_by_row(x, model["whiten"])
     last = int(model["layers"]) - 1
     for i in range(last):
-        x = np.maximum(x @ model[f"w{i}"] + model[f"b{i}"], 0)
-    return x @ model[f"w{last}"] + model[f"b{last}"]
+        x = np.maximum(row_by_row(x, model[f"w{i}"]) + model[f"b{i}"], 0)
+    return row_by_row(x, model[f"w{last}"]) + model[f"b{last}"]
 
 
 def probabilities(model: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
