@@ -131,7 +131,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the quality model accepts, with all their columns."""
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
-    scored = score_quality(docs, fit_quality(docs, labels), schema, *docs.columns)
-    return scored.filter(F.col("score") >= ACCEPT).select(*docs.columns)
+    """The documents that the quality model accepts, with all their columns, whatever these are called.
+
+    Null and empty texts are scored as empty ones; repeated rows are kept or
+    dropped together. An empty table gives an empty result.
+    """
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    schema = ", ".join(f"{name} {kind}" for name, (_, kind) in zip(names, docs.dtypes))
+    plain = docs.toDF(*names).withColumn("text", F.col(names[docs.columns.index("text")]))
+    scored = score_quality(plain, fit_quality(docs, labels), schema, *names)
+    return scored.filter(F.col("score") >= ACCEPT).select(*names).toDF(*docs.columns)

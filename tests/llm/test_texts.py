@@ -150,3 +150,13 @@ def test_chat_digest_names_learned_text(spark):
     row = chat.chat_digest(table).first()
     assert (row.n_turns, row.loss_chars) == (2, 2)
     assert row.turns_sha256 == hashlib.sha256("user\nq\nassistant\né!\n".encode()).hexdigest()
+
+
+def test_good_documents_keep_columns_of_any_name(spark, docs, no_docs):
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, quality int")
+    clashing = docs.selectExpr("doc_id", "text", "size AS score", "lang AS _text", "source AS c0")
+    model = quality.fit_quality(docs, labels)
+    found = quality.good_documents(clashing, labels)
+    want = [tuple(r) for r in clashing.collect() if model.score(r.text or "") >= quality.ACCEPT]
+    assert found.columns == clashing.columns and _sorted(map(tuple, found.collect())) == _sorted(want)
+    assert quality.good_documents(no_docs, labels).count() == 0
