@@ -81,9 +81,10 @@ def consecutive_changes(df: DataFrame) -> DataFrame:
 def arrival_lags(df: DataFrame, source: str) -> DataFrame:
     """Per submission day: n, rows over a day late, median, 95th percentile and maximum lag in seconds."""
     lag = seconds_between(F.col("submitted_at"), F.col("received_at"))
-    rows = df.select(utc_date(F.col("submitted_at")).alias("day"), lag.alias("lag"))
+    late = F.unix_micros("received_at") - F.unix_micros("submitted_at") > MICROS_PER_DAY
+    rows = df.select(utc_date(F.col("submitted_at")).alias("day"), lag.alias("lag"), late.alias("late"))
     return rows.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("lag") > 86_400).alias("n_late"),
+        F.count(F.lit(1)).alias("n"), F.count_if("late").alias("n_late"),
         F.percentile(F.col("lag").cast("double"), F.lit(0.5)).alias("median_lag"),
         F.percentile(F.col("lag").cast("double"), F.lit(0.95)).alias("p95_lag"),
         F.max("lag").alias("max_lag")).select(F.lit(source).alias("source"), "*")

@@ -121,10 +121,11 @@ EMPLOYEE_STRESS_CHANGES_SQL = (
 
 def _lag_sql(table: str, key: str) -> str:
     return (f"SELECT '{table}' AS source, CAST(submitted_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS n, "
-            "CAST(count(*) FILTER (WHERE lag > 86400) AS BIGINT) AS n_late, quantile_cont(lag::DOUBLE, 0.5) AS median_lag, "
+            "CAST(count(*) FILTER (WHERE late) AS BIGINT) AS n_late, quantile_cont(lag::DOUBLE, 0.5) AS median_lag, "
             "quantile_cont(lag::DOUBLE, 0.95) AS p95_lag, CAST(max(lag) AS BIGINT) AS max_lag FROM "
             f"(SELECT submitted_at, epoch(date_trunc('second', received_at))::BIGINT - "
-            f"epoch(date_trunc('second', submitted_at))::BIGINT AS lag "
+            f"epoch(date_trunc('second', submitted_at))::BIGINT AS lag, "
+            f"received_at - submitted_at > INTERVAL 86400 SECOND AS late "
             f"FROM (SELECT DISTINCT ON ({key}) * FROM {table})) GROUP BY 1, 2")
 
 
