@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,12 @@ class WordTokenizer:
             self.known[word] = ids[begin:end].tobytes()
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a Python worker, which so keeps the words of its earlier tasks."""
+    return WordTokenizer(path)
+
+
 def _blocks_of(rows: Iterator[tuple[int, bytes]], vocabulary: int, shard: int) -> Iterator[dict]:
     """Group a shard's documents into coded blocks, holding the ids of ``BLOCKS_AT_ONCE`` blocks at a time."""
     entries = Entries(vocabulary)
@@ -124,7 +131,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     kinds = to_arrow_schema(_parse_datatype_string(FILE_SCHEMA))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         rows = ((k, words.ids(t.as_py())) for b in batches for k, t in zip(b.column(0).to_pylist(), b.column(1)))
         for out in _blocks_of(rows, words.vocabulary, TaskContext.get().partitionId()):
             for i in range(0, len(out["shard"]), 256):
