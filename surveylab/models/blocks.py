@@ -43,6 +43,11 @@ class Block:
     fold: np.ndarray
     state: np.ndarray
 
+    @property
+    def weight(self) -> np.ndarray:
+        """How many equal rows each row stands for, see ``pack``; 1 without weights."""
+        return self.state[:, 0] if self.state.shape[1] else np.ones(len(self.key))
+
     def packed(self) -> pa.RecordBatch:
         columns = [self.x, self.key, self.label, self.fold, self.state]
         names = [column.split()[0] for column in COLUMNS.split(", ")]
@@ -150,23 +155,27 @@ def codes(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.column_stack([np.searchsorted(e, x[:, j], "left") for j, e in enumerate(edges)]).astype(np.uint8)
 
 
-def pack(rows: DataFrame, features: list[str], key: str, label: str = "label", fold: str | None = None) -> Blocks:
+def pack(rows: DataFrame, features: list[str], key: str, label: str = "label", fold: str | None = None, weight: str | None = None) -> Blocks:
     """Pack double columns, an integer key and label, and optionally a fold number from 0. No value may be null.
 
+    ``weight`` counts the equal rows that a row stands for. Only the learners of
+    :mod:`surveylab.models.descent` heed it.
+
     Rows are dealt by key and sorted, so reruns on the same cluster give the
     same blocks.
     """
     n, slots = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, math.ceil(n / ROWS_PER_TASK), min(slots, n // LEAST_PER_TASK))
     chosen = rows.select(F.col(key).cast("long").alias("key"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
-                         F.col(label).cast("int").alias("label"), (F.col(fold) if fold else F.lit(-1)).cast("int").alias("fold"))
+                         F.col(label).cast("int").alias("label"), (F.col(fold) if fold else F.lit(-1)).cast("int").alias("fold"),
+                         F.array(*([F.col(weight).cast("double")] if weight else [])).cast("array<double>").alias("weight"))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_PER_BLOCK):
-                keys, x, labels, folds = batch.slice(at, ROWS_PER_BLOCK).columns
+                keys, x, labels, folds, weights = batch.slice(at, ROWS_PER_BLOCK).columns
                 one = Block(x.flatten().to_numpy(zero_copy_only=False).astype(float), keys.to_numpy().astype(np.int64),
-                            labels.to_numpy().astype(np.int32), folds.to_numpy().astype(np.int32), np.zeros(0))
+                            labels.to_numpy().astype(np.int32), folds.to_numpy().astype(np.int32), weights.flatten().to_numpy(zero_copy_only=False).astype(float))
                 yield one.packed()
 
     dealt = chosen.repartition(tasks, "key").sortWithinPartitions("key", "x")

@@ -104,8 +104,9 @@ class _Learning:
         parts = [np.concatenate([draw.uniform(-1, 1, a * b) * (6 / (a + b)) ** 0.5, np.zeros(b)]) for a, b in self.shapes]
         return np.concatenate(parts)
 
-    def terms(self, x: np.ndarray, label: np.ndarray, params: np.ndarray) -> np.ndarray:
-        """Summed loss, then its gradient."""
+    def terms(self, x: np.ndarray, label: np.ndarray, params: np.ndarray, weight: np.ndarray | None = None) -> np.ndarray:
+        """Summed loss, then its gradient. ``weight`` counts each row."""
+        weight = np.ones(len(label)) if weight is None else weight
         layers, outs = self.layers(params), [x]
         for w, b in layers[:-1]:
             outs.append(np.maximum(outs[-1] @ w + b, 0))
@@ -114,16 +115,17 @@ class _Learning:
             side = np.where(label == self.positive, 1.0, -1.0)
             short = 1 - side * top[:, 0]
             near = np.clip(short + CORNER, 0, 2 * CORNER)
-            loss = np.where(short > CORNER, short, near**2 / (4 * CORNER)).sum()
+            loss = np.where(short > CORNER, short, near**2 / (4 * CORNER)) @ weight
             slope = (-side * near / (2 * CORNER))[:, None]
         else:
             top -= top.max(1, keepdims=True)
             p = np.exp(top)
             total = p.sum(1, keepdims=True)
             rows = np.arange(len(label))
-            loss = (np.log(total[:, 0]) - top[rows, label]).sum()
+            loss = (np.log(total[:, 0]) - top[rows, label]) @ weight
             slope = p / total
             slope[rows, label] -= 1
+        slope *= weight[:, None]
         parts = []
         for (w, _), out in zip(layers[::-1], outs[::-1]):
             parts.append(np.concatenate([(out.T @ slope).ravel(), slope.sum(0)]))
@@ -201,16 +203,16 @@ def _scalings(blocks: Blocks, folds: list[int], n_classes: int) -> dict[int, dic
 
     def sums(block: Block) -> Iterator[tuple[int, np.ndarray]]:
         for fold in folds:
-            x = block.x[block.fold != fold] if fold >= 0 else block.x
-            yield fold, np.concatenate([[len(x)], x.sum(0)])
+            weight = block.weight * (block.fold != fold) if fold >= 0 else block.weight
+            yield fold, np.concatenate([[weight.sum()], weight @ block.x])
 
     counts = blocks.add_up(sums)
     means = {fold: c[1:] / max(c[0], 1) for fold, c in counts.items()}
 
     def squares(block: Block) -> Iterator[tuple[int, np.ndarray]]:
         for fold in folds:
-            x = block.x[block.fold != fold] if fold >= 0 else block.x
-            yield fold, ((x - means[fold]) ** 2).sum(0)
+            weight = block.weight * (block.fold != fold) if fold >= 0 else block.weight
+            yield fold, weight @ (block.x - means[fold]) ** 2
 
     spread = blocks.add_up(squares)
 
@@ -309,7 +311,7 @@ def _descend(blocks: Blocks, learning: list[_Learning]) -> list[np.ndarray]:
                 same = (s.left_out, s.scaling, s.kernel)
                 if same not in inputs:
                     inputs = {same: one.inputs(block.x[rows])}
-                yield i, one.terms(inputs[same], block.label[rows], point)
+                yield i, one.terms(inputs[same], block.label[rows], point, block.weight[rows])
 
         for i, sums in blocks.add_up(terms).items():
             try:

@@ -41,10 +41,11 @@ class TrainingRows:
     key: str
     n_classes: int
     fold: str | None = None
+    weight: str | None = None
 
     @cached_property
     def packed(self) -> Blocks:
-        return pack(self.rows, self.features, self.key, fold=self.fold)
+        return pack(self.rows, self.features, self.key, fold=self.fold, weight=self.weight)
 
     @cached_property
     def binned(self) -> Blocks:
