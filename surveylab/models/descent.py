@@ -88,7 +88,7 @@ class _Learning:
 
     def inputs(self, x: np.ndarray) -> np.ndarray:
         x = (x - self.offset) / self.scale
-        return x if self.landmarks is None else self.settings.kernel.between(x, self.landmarks, self.gamma) @ self.whiten
+        return x if self.landmarks is None else self.settings.kernel.between(x, self.landmarks, self.gamma)
 
     def layers(self, params: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         out, at = [], 0
@@ -97,6 +97,13 @@ class _Learning:
             at += (a + 1) * b
         return out
 
+    def weights(self, params: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The layers as they apply to ``inputs``. Whitening the weights of a kernel machine costs less than whitening every row."""
+        layers = self.layers(params)
+        if self.whiten is not None:
+            layers[0] = self.whiten @ layers[0][0], layers[0][1]
+        return layers
+
     def start(self) -> np.ndarray:
         if len(self.shapes) == 1:
             return np.zeros((self.shapes[0][0] + 1) * self.shapes[0][1])
@@ -107,7 +114,7 @@ class _Learning:
     def terms(self, x: np.ndarray, label: np.ndarray, params: np.ndarray, weight: np.ndarray | None = None) -> np.ndarray:
         """Summed loss, then its gradient. ``weight`` counts each row."""
         weight = np.ones(len(label)) if weight is None else weight
-        layers, outs = self.layers(params), [x]
+        layers, outs = self.weights(params), [x]
         for w, b in layers[:-1]:
             outs.append(np.maximum(outs[-1] @ w + b, 0))
         top = outs[-1] @ layers[-1][0] + layers[-1][1]
@@ -127,9 +134,11 @@ class _Learning:
             slope[rows, label] -= 1
         slope *= weight[:, None]
         parts = []
-        for (w, _), out in zip(layers[::-1], outs[::-1]):
-            parts.append(np.concatenate([(out.T @ slope).ravel(), slope.sum(0)]))
-            slope = (slope @ w.T) * (out > 0)
+        for i in reversed(range(len(layers))):
+            change = outs[i].T @ slope
+            parts.append(np.concatenate([(change if i or self.whiten is None else self.whiten.T @ change).ravel(), slope.sum(0)]))
+            if i:
+                slope = (slope @ layers[i][0].T) * (outs[i] > 0)
         return np.concatenate([[loss], *parts[::-1]])
 
     def penalised(self, terms: np.ndarray, params: np.ndarray) -> tuple[float, np.ndarray]:
@@ -263,6 +272,8 @@ def fit_descent(blocks: Blocks, models: list[Descent], n_classes: int) -> list[A
     marks = _landmarks(blocks, 42) if any(m.kernel for m in models) else None
     learning: list[_Learning] = []
     owner: list[int] = []
+    # Models with the same kernel and rows share its arrays, so each pass sends them to the tasks once.
+    kernels: dict[tuple, tuple[np.ndarray, float, np.ndarray]] = {}
     for k, s in enumerate(models):
         known = scalings[s.left_out]
         margins = [None] if s.loss != "hinge" else [1] if n_classes == 2 else list(range(n_classes))
@@ -270,14 +281,17 @@ def fit_descent(blocks: Blocks, models: list[Descent], n_classes: int) -> list[A
             one = _Learning(s, *known[s.scaling], max(known["rows"], 1), n_classes, positive)
             width = len(blocks.features)
             if s.kernel:
-                rows = marks[0][(marks[1] != s.left_out) | (s.left_out < 0)][:LANDMARKS]
-                one.landmarks = (rows - one.offset) / one.scale
-                spread = one.landmarks.var() if s.kernel.gamma == "scale" else 1.0
-                one.gamma = 1 / (width * max(spread, 1e-12)) if isinstance(s.kernel.gamma, str) else float(s.kernel.gamma)
-                size, turn = np.linalg.eigh(s.kernel.between(one.landmarks, one.landmarks, one.gamma))
-                sound = size > 1e-8 * size.max()
-                one.whiten = turn[:, sound] / np.sqrt(size[sound])
-                width = int(sound.sum())
+                same = (s.left_out, s.scaling, s.kernel)
+                if same not in kernels:
+                    rows = marks[0][(marks[1] != s.left_out) | (s.left_out < 0)][:LANDMARKS]
+                    points = (rows - one.offset) / one.scale
+                    spread = points.var() if s.kernel.gamma == "scale" else 1.0
+                    gamma = 1 / (width * max(spread, 1e-12)) if isinstance(s.kernel.gamma, str) else float(s.kernel.gamma)
+                    size, turn = np.linalg.eigh(s.kernel.between(points, points, gamma))
+                    sound = size > 1e-8 * size.max()
+                    kernels[same] = points, gamma, turn[:, sound] / np.sqrt(size[sound])
+                one.landmarks, one.gamma, one.whiten = kernels[same]
+                width = one.whiten.shape[1]
             sizes = [width, *s.hidden, 1 if positive is not None else n_classes]
             one.shapes = list(zip(sizes, sizes[1:]))
             learning.append(one)
@@ -288,10 +302,10 @@ def fit_descent(blocks: Blocks, models: list[Descent], n_classes: int) -> list[A
         mine = [i for i, o in enumerate(owner) if o == k]
         first = learning[mine[0]]
         arrays = {"offset": first.offset, "scale": first.scale, "hinge": s.loss == "hinge", "layers": len(first.shapes)}
-        for i, layer in enumerate(zip(*(learning[m].layers(found[m]) for m in mine))):
+        for i, layer in enumerate(zip(*(learning[m].weights(found[m]) for m in mine))):
             arrays |= {f"w{i}": np.hstack([w for w, _ in layer]), f"b{i}": np.concatenate([b for _, b in layer])}
         if s.kernel:
-            arrays |= {"landmarks": first.landmarks, "whiten": first.whiten, "gamma": first.gamma, "poly": s.kernel.degree if s.kernel.kind == "poly" else 0}
+            arrays |= {"landmarks": first.landmarks, "gamma": first.gamma, "poly": s.kernel.degree if s.kernel.kind == "poly" else 0}
         out.append(fitted("descent.probabilities", blocks.features, **arrays))
     return out
 
@@ -338,7 +352,8 @@ def outputs(model: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     if "landmarks" in model:
         kernel = Kernel("poly" if model["poly"] else "rbf", degree=int(model["poly"]))
         x = kernel.between(x, model["landmarks"], float(model["gamma"]), row_by_row)
-        x = row_by_row(x, model["whiten"])
+        if "whiten" in model:  # models saved with weights that apply to whitened values
+            x = row_by_row(x, model["whiten"])
     last = int(model["layers"]) - 1
     for i in range(last):
         x = np.maximum(row_by_row(x, model[f"w{i}"]) + model[f"b{i}"], 0)
