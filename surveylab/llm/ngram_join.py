@@ -17,6 +17,8 @@ from surveylab.llm.tables import WORD, Workspace, by_batch, documents, text_or_e
 N = 5
 #: Sets link when SHARE[1] * intersection >= SHARE[0] * union.
 SHARE = (3, 4)
+HALF = 1 << 63  # of the hash values
+SEVERAL = 0  # stands for the names of two or more sets
 COMMON_ENTRIES = 1 << 22
 COMMON_LEAST = 16
 COMMON_BELOW = 3 << 61  # prefixes hold about the lowest quarter of a set's hash values, seldom any above three eighths
@@ -81,21 +83,59 @@ def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
-def common_grams(texts: DataFrame, total: int) -> np.ndarray:
-    """The n-grams with hash values below ``COMMON_BELOW`` that many documents have, at most ``COMMON_ENTRIES``.
+def unshared_grams(texts: DataFrame, total: int) -> DataFrame:
+    """``node`` and ``alone``: how many n-grams with hash values below ``HALF`` no other set has. Sets without any are left out.
+
+    Of an n-gram that several sets of one task have, only the n-gram is sent
+    on, so no n-gram gathers more than a few rows from each task.
+    """
+    parts = max(1, total // PACKED_VALUES)
+
+    def post(batches):
+        shingle, grams, owners, size = Shingler(), [], [], 0
+
+        def flush():
+            g, o, place, sizes = _groups(np.concatenate(grams), np.concatenate(owners))
+            first = place == 0
+            return _pack(parts, g[first], np.where(sizes > 1, SEVERAL, o)[first])
+
+        for rows in batches:
+            for text in rows["text"]:
+                found = shingle(text)
+                if len(found):
+                    grams.append(found[: np.searchsorted(found, np.uint64(HALF))])
+                    owners.append(np.full(len(grams[-1]), set_key(found)))
+                    size += len(grams[-1])
+                if size > PACKED_VALUES:
+                    yield flush()
+                    grams, owners, size = [], [], 0
+        if size:
+            yield flush()
+
+    def count(table: pa.Table) -> pa.Table:
+        _, owners, _, sizes = _groups(_joined(table, "grams", np.uint64), _joined(table, "owners", np.int64))
+        nodes, alone = np.unique(owners[(sizes == 1) & (owners != SEVERAL)], return_counts=True)
+        return pa.table({"node": nodes, "alone": alone})
+
+    found = by_batch(texts, post, "part int, grams binary, owners binary").groupBy("part").applyInArrow(count, "node long, alone long")
+    return found.groupBy("node").agg(F.sum("alone").alias("alone"))
+
+
+def common_grams(sets: DataFrame, total: int) -> np.ndarray:
+    """The n-grams with hash values below ``COMMON_BELOW`` that many sets have, at most ``COMMON_ENTRIES``.
 
     They only decide the order in which sets are compared. An n-gram needs
-    ``COMMON_LEAST`` documents, more where the corpus is so large that the list
+    ``COMMON_LEAST`` sets, more where the corpus is so large that the list
     would outgrow its bound.
     """
     parts = max(1, total // PACKED_VALUES)
     least = max(COMMON_LEAST, -(-total // COMMON_ENTRIES))
 
     def count(batches):
-        shingle, held, size = Shingler(), [], 0
+        held, size = [], 0
         for rows in batches:
-            for text in rows["text"]:
-                grams = shingle(text)
+            for packed in rows["grams"]:
+                grams = np.frombuffer(packed, np.uint64)
                 held.append(grams[: np.searchsorted(grams, np.uint64(COMMON_BELOW))])
                 size += len(held[-1])
                 if size > PACKED_VALUES:
@@ -108,7 +148,7 @@ def common_grams(texts: DataFrame, total: int) -> np.ndarray:
         grams, counts = np.unique(_joined(table, "grams", np.uint64), return_counts=True)
         return pa.table({"gram": grams[counts >= least].view(np.int64)})
 
-    rows = by_batch(texts, count, "part int, grams binary").groupBy("part").applyInArrow(most, "gram long").toPandas()
+    rows = by_batch(sets.select("grams"), count, "part int, grams binary").groupBy("part").applyInArrow(most, "gram long").toPandas()
     return np.sort(rows["gram"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -157,7 +197,7 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs[:, 0], pairs[:, 1]
 
 
-def candidate_links(texts: DataFrame, total: int, common: np.ndarray) -> DataFrame:
+def candidate_links(sets: DataFrame, total: int, common: np.ndarray) -> DataFrame:
     """Pairs (a, b) of names of sets that share an n-gram of their prefixes.
 
     Up to ``SMALL_GROUP`` sets with one n-gram are paired with each other, with
@@ -169,7 +209,7 @@ def candidate_links(texts: DataFrame, total: int, common: np.ndarray) -> DataFra
     parts = max(1, total // (2 * PACKED_VALUES))
 
     def post(batches):
-        shingle, grams, owners, size = Shingler(), [], [], 0
+        grams, owners, size = [], [], 0
 
         def flush():
             g, o, place, _ = _groups(np.concatenate(grams), np.concatenate(owners))
@@ -181,12 +221,10 @@ def candidate_links(texts: DataFrame, total: int, common: np.ndarray) -> DataFra
             yield packed | {"a": [None] * len(packed["part"]), "b": [None] * len(packed["part"])}
 
         for rows in batches:
-            for text in rows["text"]:
-                found = shingle(text)
-                if len(found):
-                    grams.append(_prefix(found, common))
-                    owners.append(np.full(len(grams[-1]), set_key(found)))
-                    size += len(grams[-1])
+            for node, packed in zip(rows["node"], rows["grams"]):
+                grams.append(_prefix(np.frombuffer(packed, np.uint64), common))
+                owners.append(np.full(len(grams[-1]), node))
+                size += len(grams[-1])
                 if size > PACKED_VALUES:
                     yield from flush()
                     grams, owners, size = [], [], 0
@@ -214,7 +252,7 @@ def candidate_links(texts: DataFrame, total: int, common: np.ndarray) -> DataFra
         )
 
     schema = "part int, grams binary, owners binary, a long, b long"
-    found = by_batch(texts, post, schema).groupBy("part").applyInArrow(pair, "a long, b long, sure boolean")
+    found = by_batch(sets.select("node", "grams"), post, schema).groupBy("part").applyInArrow(pair, "a long, b long, sure boolean")
     return found.groupBy("a", "b").agg(F.max("sure").alias("sure"))
 
 
@@ -339,29 +377,18 @@ def tree_links(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
                 yield k, other
 
 
-def _verified(rows: DataFrame, sets: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
+def _verified(sets: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
     """Links between the sets of each candidate group.
 
-    ``rows`` has ``row`` and ``text``; ``sets`` names one ``row`` for each
-    ``node``, and only the texts of those rows are read again. ``groups`` has
-    ``node`` and ``component``. A group is dealt into blocks of about
-    ``GROUP_SETS`` sets, and each pair of blocks is joined by itself.
+    ``sets`` has ``node`` and ``grams``, ``groups`` has ``node`` and
+    ``component``. A group is dealt into blocks of about ``GROUP_SETS`` sets,
+    and each pair of blocks is joined by itself.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     blocks = F.ceil(F.col("n") / GROUP_SETS).cast("int")
-    dealt = groups.join(sizes, "component").join(sets.select("node", "row"), "node")
-    dealt = work.keep(dealt.select("row", "node", "component", blocks.alias("blocks")))
+    dealt = work.keep(groups.join(sizes, "component").select("node", "component", blocks.alias("blocks")))
     bundles = max(1, dealt.count() // GROUP_SETS)
-
-    def name(batches):
-        shingle = Shingler()
-        for batch in batches:
-            grams = [shingle(t).tobytes() for t in batch["text"]]
-            yield {"node": batch["node"], "component": batch["component"], "blocks": batch["blocks"], "grams": grams}
-
-    chosen = rows.join(dealt, "row").select("text", "node", "component", "blocks")
-    schema = "node long, component long, blocks int, grams binary"
-    named = by_batch(chosen, name, schema).dropDuplicates(["node"])
+    named = sets.select("node", "grams").join(dealt, "node")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = named.withColumn("own", own).withColumn("other", other).select(
@@ -390,27 +417,50 @@ def _address(docs: DataFrame, key: str, text: str) -> Column:
     return F.xxhash64(docs[key].cast("long"), F.coalesce(docs[text].cast("string"), F.lit("")))
 
 
+def _linkable(rows: DataFrame, sized: DataFrame, work: Workspace) -> DataFrame:
+    """``node``, ``n_shingles``, ``signature`` and ``grams`` of the sets that may link with another set.
+
+    Linked sets lack at most a quarter of each other's n-grams. A set with more
+    n-grams that no other set has is left out, and with it most texts that only
+    share a passage. ``rows`` has ``row`` and ``text``, ``sized`` the name and
+    size of each row's set.
+    """
+    total = sized.agg(F.sum("n_shingles")).first()[0] or 0
+    named = sized.filter("n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n"), F.min("row").alias("row"))
+    lacking = F.floor(F.col("n") * (SHARE[1] - SHARE[0]) / SHARE[1])
+    chosen = named.join(unshared_grams(rows.select("text"), total), "node", "left")
+    chosen = work.keep(chosen.filter(F.coalesce("alone", F.lit(0)) <= lacking).select("row"))
+
+    def name(batches):
+        shingle = Shingler()
+        for batch in batches:
+            sets = [shingle(t) for t in batch["text"]]
+            yield {
+                "node": [set_key(s) for s in sets], "n_shingles": [len(s) for s in sets],
+                "signature": [_signature(s) for s in sets], "grams": [s.tobytes() for s in sets],
+            }
+
+    schema = "node long, n_shingles long, signature binary, grams binary"
+    return work.keep(by_batch(rows.join(chosen, "row").select("text"), name, schema).dropDuplicates(["node"]))
+
+
 def _members(docs: DataFrame, key: str, text: str, work: Workspace) -> DataFrame:
     """``doc_id``, ``row``, ``n_shingles`` and ``member``, the component's number, of every document; null without words."""
-    texts = docs.select(text_or_empty(text).alias("text"))
 
     def measure(batches):
         shingle = Shingler()
         for rows in batches:
             sets = [shingle(t) for t in rows["text"]]
-            yield {
-                "doc_id": rows["doc_id"], "row": rows["row"], "n_shingles": [len(s) for s in sets],
-                "node": [set_key(s) for s in sets], "signature": [_signature(s) for s in sets],
-            }
+            yield {"doc_id": rows["doc_id"], "row": rows["row"], "n_shingles": [len(s) for s in sets], "node": [set_key(s) for s in sets]}
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
     rows = rows.withColumn("row", _address(rows, "doc_id", "text"))
-    sized = work.keep(by_batch(rows, measure, "doc_id long, row long, n_shingles long, node long, signature binary"))
-    total = sized.agg(F.sum("n_shingles")).first()[0] or 0
-    sets = work.keep(sized.groupBy("node").agg(*[F.first(c).alias(c) for c in ("n_shingles", "signature")], F.min("row").alias("row")))
-    pairs = candidate_links(texts, total, common_grams(texts, total))
+    sized = work.keep(by_batch(rows, measure, "doc_id long, row long, n_shingles long, node long"))
+    sets = _linkable(rows.select("row", "text"), sized, work)
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    pairs = candidate_links(sets, total, common_grams(sets, total))
     groups = components(_told_apart(pairs, sets.select("node", "n_shingles", "signature"), work), work)
-    found = components(work.keep(_verified(rows.select("row", "text"), sets, groups, work)), work)
+    found = components(work.keep(_verified(sets, groups, work)), work)
     member = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     return work.keep(sized.join(found, "node", "left").select("doc_id", "row", "n_shingles", member.alias("member")))
 
