@@ -82,7 +82,7 @@ def test_groups_of_digits_are_mentions():
         "call 555 010 7777 now": ["555 010 7777"], "call (555) 010-7777.": ["(555) 010-7777"], "call 555-010-7777 2024": ["555-010-7777"],
         "call 555 010 7777 10.0.0.1": ["555 010 7777"], "v2 300 4000": [], "a 12 345 b": [], "call 555 010\n7777": [],
     }.items():
-        assert [text[a:b] for _, a, b, cue, _, known in pii.mentions(text) if cue == "call" and not known] == want
+        assert [text[a:b] for _, a, b, near, _, seed in pii.mentions(text) if "call _" in near and not seed] == want
 
 
 def test_cues_find_spaced_numbers(spark):
@@ -92,6 +92,44 @@ def test_cues_find_spaced_numbers(spark):
     assert [(s.start, s.end) for s in found[90].found] == [(8, 20)]
 
 
+def test_cards_and_phones_match_their_patterns():
+    draw = np.random.default_rng(5)
+    for _ in range(3000):
+        # Made-up runs of digits and the signs that join them.
+        text = "".join(draw.choice(list("0123456789 -+(.x"), 40, p=[0.075] * 10 + [0.06, 0.06, 0.05, 0.03, 0.03, 0.02]))
+        want = []
+        for kind, pattern, least, most in (("card", r"[0-9]([\x20-]?[0-9])+", 13, 19), ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 9, 15)):
+            for m in re.finditer(pattern, text):
+                digits = re.sub("[^0-9]", "", m[0])
+                doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+                if least <= len(digits) <= most and (kind == "phone" or sum(d - 9 * (d > 9) for d in doubled) % 10 == 0):
+                    want.append((kind, *m.span()))
+        assert [f for f in pii.known_formats(text) if f[0] in ("card", "phone")] == want
+
+
+def test_patterns_find_secrets_and_numbers_of_other_forms(spark):
+    # Made-up secrets and phone numbers. The first of each form are seeds; the rest have forms that no rule lists.
+    draw = np.random.default_rng(8)
+
+    def code(letters, n):
+        return "".join(draw.choice(list(letters), n))
+
+    seeds = [f'so api_key = "{code("0123456789abcdef", 40)}" it was' for _ in range(30)]
+    seeds += [f"reach +44 20 7946 {1000 + k} by phone" for k in range(30)]
+    hidden = [code("abcdefgh", 5) + code("0123456789", 5) for _ in range(20)]
+    numbers = [f"020-7946-{2000 + k}" for k in range(20)]
+    planted = [f"API_KEY: {h}, or" for h in hidden] + [f"{n} by day" for n in numbers]
+    clean = [f"commit: {code('0123456789abcdef', 40)}" for _ in range(20)] + ["room x12345678 is free", "ratio = 1234567890.5", "", "a" * 50_000]
+    texts = [*seeds, *planted, *clean]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r.doc_id: {texts[r.doc_id][s.start : s.end] for s in [*r.known, *r.found]} for r in found}
+    first = len(seeds)
+    assert all(spans[k] for k in range(first))
+    caught = [value in spans[first + k] for k, value in enumerate([*hidden, *numbers])]
+    assert sum(caught) >= 0.9 * len(caught)
+    assert not any(spans[k] for k in range(first + len(planted), len(texts)))
+
+
 def test_passages_are_found_with_few_edits(spark, docs, texts, no_docs):
     passage = texts[7][1][:300]
     edited = passage[:100] + "zz" + passage[105:200] + passage[203:]
