@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,20 +85,32 @@ def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
 
 
 def unshared_grams(texts: DataFrame, total: int) -> DataFrame:
-    """``node`` and ``alone``: how many n-grams with hash values below ``HALF`` no other set has. Sets without any are left out.
+    """``node`` and ``alone``: how many n-grams with hash values below ``HALF`` no other set has.
 
     Of an n-gram that several sets of one task have, only the n-gram is sent
-    on, so no n-gram gathers more than a few rows from each task.
+    on, so no n-gram gathers more than a few rows from each task. Sets are told
+    how many of the n-grams that they sent are shared. A set that several tasks
+    read has each of its n-grams counted as often, hence the mean.
     """
     parts = max(1, total // PACKED_VALUES)
 
+    def counted(nodes: np.ndarray, alone: np.ndarray, times: np.ndarray) -> dict:
+        return _pack(parts, nodes.view(np.uint64), np.stack([alone, times], 1))
+
     def post(batches):
         shingle, grams, owners, size = Shingler(), [], [], 0
 
         def flush():
             g, o, place, sizes = _groups(np.concatenate(grams), np.concatenate(owners))
             first = place == 0
-            return _pack(parts, g[first], np.where(sizes > 1, SEVERAL, o)[first])
+            yield _pack(parts, g[first], np.where(sizes > 1, SEVERAL, o)[first])
+            nodes = np.unique(o.view(np.uint64))
+            alone = np.bincount(np.searchsorted(nodes, o[sizes == 1].view(np.uint64)), minlength=len(nodes))
+            yield counted(nodes, alone, np.ones(len(nodes), np.int64))
+
+        def marked(blocks):
+            for counts, out in zip((False, True), blocks):
+                yield out | {"counts": [counts] * len(out["part"])}
 
         for rows in batches:
             for text in rows["text"]:
@@ -107,18 +120,30 @@ def unshared_grams(texts: DataFrame, total: int) -> DataFrame:
                     owners.append(np.full(len(grams[-1]), set_key(found)))
                     size += len(grams[-1])
                 if size > PACKED_VALUES:
-                    yield flush()
+                    yield from marked(flush())
                     grams, owners, size = [], [], 0
         if size:
-            yield flush()
-
-    def count(table: pa.Table) -> pa.Table:
-        _, owners, _, sizes = _groups(_joined(table, "grams", np.uint64), _joined(table, "owners", np.int64))
-        nodes, alone = np.unique(owners[(sizes == 1) & (owners != SEVERAL)], return_counts=True)
-        return pa.table({"node": nodes, "alone": alone})
-
-    found = by_batch(texts, post, "part int, grams binary, owners binary").groupBy("part").applyInArrow(count, "node long, alone long")
-    return found.groupBy("node").agg(F.sum("alone").alias("alone"))
+            yield from marked(flush())
+
+    def answer(table: pa.Table) -> pa.Table:
+        passed = table.filter(table.column("counts")).select(["part", "grams", "owners"])
+        posted = table.filter(pc.invert(table.column("counts")))
+        grams, owners = _joined(posted, "grams", np.uint64), _joined(posted, "owners", np.int64)
+        g, o, place, sizes = _groups(grams, owners)
+        shared = np.append(g[(place == 0) & ((sizes > 1) | (o == SEVERAL))], np.uint64(HALF))
+        told = owners[(shared[np.searchsorted(shared, grams)] == grams) & (owners != SEVERAL)]
+        nodes, counts = np.unique(told.view(np.uint64), return_counts=True)
+        return pa.concat_tables([passed, pa.table(counted(nodes, -counts, np.zeros_like(counts)), schema=passed.schema)])
+
+    def add(table: pa.Table) -> pa.Table:
+        nodes, which = np.unique(_joined(table, "grams", np.uint64), return_inverse=True)
+        alone, times = _joined(table, "owners", np.int64).reshape(-1, 2).T
+        sums = [np.bincount(which, weights=x, minlength=len(nodes)) for x in (alone, times)]
+        return pa.table({"node": nodes.view(np.int64), "alone": np.rint(sums[0] / sums[1]).astype(np.int64)})
+
+    found = by_batch(texts, post, "part int, grams binary, owners binary, counts boolean")
+    found = found.groupBy("part").applyInArrow(answer, "part int, grams binary, owners binary")
+    return found.groupBy("part").applyInArrow(add, "node long, alone long")
 
 
 def common_grams(sets: DataFrame, total: int) -> np.ndarray:
