@@ -93,6 +93,30 @@ def test_descent_finds_the_lowest_point(rows):
     assert np.abs(z.T @ miss + model["w0"] / 0.5).max() < 1e-3 and np.abs(miss.sum(0)).max() < 1e-3
 
 
+def passes_of(settings, n_classes=2):
+    """Passes over 3,000 rows that a fit takes."""
+    draw, passes = np.random.default_rng(6), []
+    x = draw.normal(size=(3000, 5))
+    label = (x[:, 0] + x[:, 1] ** 2 + draw.normal(size=3000) > 1).astype(np.int32)
+    block = blocks.Block(x, np.arange(3000), label, np.arange(3000, dtype=np.int32) % 5, np.zeros((3000, 0)))
+
+    class Held(blocks.Blocks):
+        def add_up(self, work, both=np.add, finish=None):
+            passes.append(1)
+            out = {}
+            for what, value in work(block):
+                out[what] = both(out[what], value) if what in out else np.asarray(value, float)
+            return out
+
+    descent.fit_descent(Held(None, 1, list("abcde")), settings, n_classes)
+    return len(passes)
+
+
+def test_kernel_machines_settle_in_few_passes():
+    kinds = [descent.Kernel(), descent.Kernel("poly")]
+    assert passes_of([descent.Descent(loss="hinge", C=10.0, kernel=kind, left_out=fold) for kind in kinds for fold in (-1, 2)]) < 60
+
+
 def test_network_slopes_equal_differences():
     draw = np.random.default_rng(2)
     one = descent._Learning(descent.Descent(hidden=(4, 3), l2=0.1, l1=0.3), np.zeros(3), np.ones(3), 50.0, 3, shapes=[(3, 4), (4, 3), (3, 3)])
