@@ -84,6 +84,20 @@ def test_forests_separate_a_clean_split(spark):
         assert sum(model.featureImportances) == pytest.approx(1)
 
 
+def test_small_nodes_grow_apart_as_they_would_in_passes(rows, monkeypatch):
+    data, x, y = rows[3]
+    passes, add_up = [], blocks.Blocks.add_up
+    monkeypatch.setattr(blocks.Blocks, "add_up", lambda *a, **k: passes.append(1) or add_up(*a, **k))
+    deep = forest.Forest(trees=1, depth=15, min_leaf=20, features="all", bootstrap=False)
+    found = [fit_all(data, [deep])[0]]
+    assert len(passes) == 1
+    for small in (0, 150):
+        monkeypatch.setattr(forest, "ROWS_OF_SMALL_NODE", small)
+        found.append(fit_all(data, [deep])[0])
+    for other in found[1:]:
+        assert np.allclose(found[0].score(x), other.score(x)) and found[0].featureImportances == pytest.approx(other.featureImportances)
+
+
 def test_descent_finds_the_lowest_point(rows):
     data, x, y = rows[3]
     model = fit_all(data, [descent.Descent(C=0.5, tolerance=1e-7, gain=0.0)])[0].values()
