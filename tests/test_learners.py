@@ -218,3 +218,38 @@ def test_sums_meet_in_tasks_when_there_are_many(rows, monkeypatch):
     packed = rows[2][0].packed
     packed.frame, packed.tasks = packed.frame.repartition(7), 7
     assert packed.add_up(lambda b: iter([(3, b.label.sum())]))[3][0] == rows[2][2].sum()
+
+
+def test_scores_updated_in_memory_equal_the_written_ones(rows):
+    data, x, y = rows[2]
+    more = lambda b: blocks.replace(b, state=np.column_stack([b.state, b.label + 0.5]))
+    total = lambda b: iter([(0, b.state.sum(0))])
+    once = data.packed.updated(more)
+    assert once.frame is None and once.add_up(total)[0] == pytest.approx([y.sum() + 200])
+    twice = once.updated(more, write=True)
+    assert twice.add_up(total)[0] == pytest.approx([y.sum() + 200] * 2) and twice.held.isCheckpointed()
+    once.release()
+    assert twice.add_up(total)[0] == pytest.approx(data.packed.change(more).change(more).add_up(total)[0])
+
+
+def test_counted_sisters_and_combined_features_give_all_sums(monkeypatch):
+    draw = np.random.default_rng(3)
+    x, label = draw.integers(0, [3, 9, 2, 5], (600, 4)).astype(np.uint8), draw.integers(0, 2, 600).astype(np.int32)
+    block = blocks.Block(x, np.arange(600), label, np.full(600, -1, np.int32), draw.normal(size=(600, 1)))
+    settings, first = boosting.Boosting(depth=3, row_share=1.0, feature_share=1.0), np.cumsum([0, 3, 9, 2, 5])
+    p = 1 / (1 + np.exp(-block.state[:, 0]))
+    for together in (1, 60):
+        monkeypatch.setattr(boosting, "BINS_TOGETHER", together)
+        groups = boosting._together(np.diff(first))
+        assert sorted(f for g in groups for f in g) == [0, 1, 2, 3] and len(groups) == (4 if together == 1 else 2)
+        model = boosting._Growing(settings, 0.0)
+        model.begin_tree(0, 4)
+        for level in range(3):
+            (_, sums), = boosting._histograms(block, [(0, settings, model.tree, model.counted)], first, groups, 0, level)
+            model.split(level, sums.reshape(3, -1, first[-1]), first)
+            node = model.tree.places(x, level)
+            for f in range(4):
+                at = node * (first[f + 1] - first[f]) + x[:, f]
+                for kind, weight in enumerate((label - p, p * (1 - p), np.ones(600))):
+                    want = np.bincount(at, weight, (first[f + 1] - first[f]) << level)
+                    assert np.allclose(model.above[kind][:, first[f] : first[f + 1]].ravel(), want)
