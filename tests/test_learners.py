@@ -253,3 +253,14 @@ def test_counted_sisters_and_combined_features_give_all_sums(monkeypatch):
                 for kind, weight in enumerate((label - p, p * (1 - p), np.ones(600))):
                     want = np.bincount(at, weight, (first[f + 1] - first[f]) << level)
                     assert np.allclose(model.above[kind][:, first[f] : first[f + 1]].ravel(), want)
+
+
+def test_two_class_loss_equals_the_general_one():
+    draw = np.random.default_rng(5)
+    x, label, fold = draw.normal(size=(40, 3)), draw.integers(0, 2, 40), np.arange(40) % 3
+    w, b, weight = draw.normal(size=(3, 4)), draw.normal(size=4), draw.integers(1, 4, 40).astype(float)
+    found = descent._Asked([0, 1], False, np.array([-1, 2]), np.array([-1, -1]), w, b).terms(x, label, fold, weight)
+    for k, used in enumerate((weight, weight * (fold != 2))):
+        loss, slope = descent._log_loss(x @ w[:, 2 * k : 2 * k + 2] + b[2 * k : 2 * k + 2], label)
+        slope = slope * used[:, None]
+        assert np.allclose(found[:, 2 * k : 2 * k + 2], np.vstack([np.repeat(loss @ used, 2), x.T @ slope, slope.sum(0)]))
