@@ -98,6 +98,23 @@ def test_small_nodes_grow_apart_as_they_would_in_passes(rows, monkeypatch):
         assert np.allclose(found[0].score(x), other.score(x)) and found[0].featureImportances == pytest.approx(other.featureImportances)
 
 
+def test_trees_of_one_tasks_rows_take_no_further_passes(monkeypatch):
+    draw, passes = np.random.default_rng(3), []
+    x = draw.integers(0, 60, (60_000, 4)).astype(np.uint8)
+    label = (x[:, 0] > 30).astype(np.int32)
+    block = blocks.Block(x, np.arange(60_000), label, np.full(60_000, -1, np.int32), np.zeros((60_000, 0)))
+
+    class Held(blocks.Blocks):
+        def add_up(self, work, finish=None):
+            passes.append(1)
+            return {what: finish(what, value.ravel()) if finish else value for what, value in work(block)}
+
+    monkeypatch.setattr(forest, "_grow_small_nodes", lambda *asked: None)
+    edges = [np.arange(59.0)] * 4
+    forest.fit_forests(Held(None, 1, list("abcd"), edges), [forest.Forest(trees=2, depth=6)], 2)
+    assert len(passes) == 1
+
+
 def test_descent_finds_the_lowest_point(rows):
     data, x, y = rows[3]
     model = fit_all(data, [descent.Descent(C=0.5, tolerance=1e-7, gain=0.0)])[0].values()
