@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from surveylab.operators import ranking, splits
 from surveylab.plans import selection as S
+from surveylab.plans import stress
 from tests.oracle import assert_same
 
 CASES = [
@@ -47,6 +48,14 @@ def test_split_ignores_partitioning(spark):
     assert all(max(v) - min(v) <= 1 for v in per_class.values())
 
 
+def test_splits_read_prepared_rows(spark, sf0001, monkeypatch):
+    seen, split = [], splits.stratified_split
+    monkeypatch.setattr(splits, "stratified_split", lambda rows, *how: seen.append(rows.inputFiles()) or split(rows, *how))
+    status, labelled = S.status_task(spark, sf0001), stress.labelled_rows(spark, sf0001)
+    # The survey's files are read and cleaned once, before the passes that a split takes.
+    assert seen == [[], []] and status.inputFiles() == labelled.inputFiles() == []
+
+
 def test_quota_tie_rules():
     assert splits.class_quotas({False: 3, True: 3}, 3) == {False: 2, True: 1}
     assert splits.class_quotas({0: 5, 1: 3}, 2) == {0: 1, 1: 1}
