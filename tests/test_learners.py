@@ -237,6 +237,11 @@ def test_sums_meet_in_tasks_when_there_are_many(rows, monkeypatch):
     assert packed.add_up(lambda b: iter([(3, b.label.sum())]))[3][0] == rows[2][2].sum()
 
 
+def test_passes_over_many_rows_take_full_waves_of_tasks():
+    assert [blocks.tasks_for(n, 20, 8) for n in (0, 3_000, 400_000, 4_000_000, 8_000_001)] == [1, 3, 8, 8, 16]
+    assert blocks.tasks_for(28_000_000, 20, 12) == 36 and blocks.tasks_for(1_000_000, 300, 8) == 16
+
+
 def test_scores_updated_in_memory_equal_the_written_ones(rows):
     data, x, y = rows[2]
     more = lambda b: blocks.replace(b, state=np.column_stack([b.state, b.label + 0.5]))
@@ -272,6 +277,18 @@ def test_counted_sisters_and_combined_features_give_all_sums(monkeypatch):
                     assert np.allclose(model.above[kind][:, first[f] : first[f + 1]].ravel(), want)
 
 
+def test_rows_find_their_leaves_among_codes_and_values():
+    draw = np.random.default_rng(5)
+    codes, edges = draw.integers(0, 9, (300, 3)).astype(np.uint8), np.arange(8) + 0.5
+    tree = boosting.Tree(draw.integers(0, 3, 7), np.array([4, 2, 255, 5, 1, 255, 7]), np.arange(8.0))
+    node = np.zeros(300, int)
+    for _ in range(3):
+        node = 2 * node + 1 + (codes[np.arange(300), tree.feature[node]] > tree.cut[node])
+    assert (tree.values(codes) == node - 7).all() and (tree.places(codes, 0) == 0).all()
+    plain = boosting.Tree(tree.feature, np.append(edges, np.inf)[np.minimum(tree.cut, 8)], tree.value)
+    assert (plain.values(codes.astype(float)) == node - 7).all()
+
+
 def test_two_class_loss_equals_the_general_one():
     draw = np.random.default_rng(5)
     x, label, fold = draw.normal(size=(40, 3)), draw.integers(0, 2, 40), np.arange(40) % 3
