@@ -195,6 +195,17 @@ def test_neighbours_equal_comparing_all_pairs(spark, monkeypatch):
     assert neighbours.nearest_rows(table.limit(0), table, FEATURES, "id").count() == 0
 
 
+def test_candidates_hold_the_nearest_rows_at_their_exact_distances():
+    draw = np.random.default_rng(8)
+    x, z = draw.integers(0, 4, (60, 5)) / 3 + 1e5, draw.integers(0, 4, (90, 5)) / 3 + 1e5
+    barred, limit = draw.random((60, 90)) < 0.2, np.where(np.arange(60) % 2, np.inf, 0.5)
+    far = np.where(barred, np.inf, neighbours.distances(x, z))
+    row, column, found = neighbours.candidates(x, z, barred, limit, 5)
+    assert (found == far[row, column]).all() and len(row) < far.size / 2
+    edge = np.minimum(limit, np.sort(far, axis=1)[:, 4])
+    assert {*zip(row, column)} >= {*zip(*np.nonzero(far <= edge[:, None]))} and (found <= limit[row]).all()
+
+
 def test_search_goes_on_after_a_stop(rows, scratch_dir, monkeypatch):
     monkeypatch.setattr(search, "CANDIDATES_AT_ONCE", 2)
     data, fits = rows[2][0], []
